@@ -111,14 +111,16 @@ def anova_f_scores(long_df: DataFrame, entity: str, feature: str, value: str, la
     per = joined.groupBy(feature, label).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("m"),
                                              F.var_pop(value).alias("v"))
     tot = per.groupBy(feature).agg(
-        F.sum("n").alias("N"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("grand"),
-        F.count(F.lit(1)).alias("k"))
+        F.sum("n").alias("total_n"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("grand"),
+        F.count(F.lit(1)).alias("classes"))
     j = per.join(tot, feature)
     agg = j.groupBy(feature).agg(
         F.sum(F.col("n") * F.pow(F.col("m") - F.col("grand"), 2)).alias("ssb"),
-        F.sum(F.col("n") * F.col("v")).alias("ssw"), F.first("N").alias("N"), F.first("k").alias("k"))
-    f = F.when((F.col("ssw") > 0) & (F.col("k") > 1) & (F.col("N") > F.col("k")),
-               (F.col("ssb") / (F.col("k") - 1)) / (F.col("ssw") / (F.col("N") - F.col("k"))))
+        F.sum(F.col("n") * F.col("v")).alias("ssw"), F.first("total_n").alias("total_n"),
+        F.first("classes").alias("classes"))
+    k, n = F.col("classes"), F.col("total_n")
+    f = F.when((F.col("ssw") > 0) & (k > 1) & (n > k),
+               (F.col("ssb") / (k - 1)) / (F.col("ssw") / (n - k)))
     return agg.select(F.col(feature).alias("feature"), f.alias("f_score"))
 
 
