@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.clean import qcol
+from quarry.session import ship_to_executors
 
 # Safety bound on the categories of one encoded column: one-hot columns are
 # built as a projection, so each category becomes a column of the plan.
@@ -148,6 +149,7 @@ def gram_matrix(df: DataFrame, cols: list[str], intercept: bool = False) -> tupl
         ii, jj = np.meshgrid(range(p), range(p), indexing="ij")
         yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "v": g.ravel(), "n": n})
 
+    ship_to_executors(df.sparkSession)
     parts = data.mapInPandas(partial, "i int, j int, v double, n long")
     rows = parts.groupBy("i", "j").agg(F.sum("v").alias("v"), F.sum("n").alias("n")).collect()
     g = np.zeros((p, p))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.clean import qcol
+from quarry.session import ship_to_executors
 from quarry.operators.features import gram_matrix, independent_columns
 
 
@@ -269,6 +270,7 @@ def silhouette(points: DataFrame, id_col: str, features: list[str], cluster: str
         yield pd.concat(rows) if rows else pd.DataFrame({"a": [], "cl": [], "s": [], "n": []})
 
     cl_type = points.schema[cluster].dataType.simpleString()
+    ship_to_executors(spark)
     partial = pts.mapInPandas(fold, f"a int, cl {cl_type}, s double, n long")
     sums = partial.groupBy("a", "cl").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     anchor_tab = spark.createDataFrame(list(zip(range(len(a_ids)), a_cl)), f"a int, own {cl_type}")
