@@ -222,3 +222,14 @@ def readmission_inpatient_trend(spark: SparkSession, data_dir: str) -> DataFrame
     grid = spark.createDataFrame([(x,) for x in TREND_GRID], "x int")
     return grid.select("x", logistic_probability({"x": b1}, b0).alias("probability"),
                        F.lit(b0).alias("intercept"), F.lit(b1).alias("slope"))
+
+
+def encounter_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column-by-column upper-outlier trimming, one report row per step."""
+    report: list = []
+    base = cut_lineage(one_per_encounter(encounters(spark, data_dir)))
+    trim_outliers_iqr(base, TRIM_COLUMNS, 1.5, report)
+    return spark.createDataFrame(
+        [(r["step"], r["column_name"], r["q1"], r["q3"], r["upper_fence"], r["removed"], r["remaining"])
+         for r in report],
+        "step int, column_name string, q1 double, q3 double, upper_fence double, removed bigint, remaining bigint")
