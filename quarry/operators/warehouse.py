@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -322,16 +322,22 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._commits: list | None = None
 
     def commits(self) -> list:
-        """Commit records, oldest first (one small row per run)."""
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).collect()
-        except Exception as exc:  # no commit folder yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(rows, key=lambda r: (r["run"], r["committed_at"]))
+        """Commit records, oldest first (one small row per run).
+
+        The log is read once per object and then kept in step with this
+        object's own commits (the table has a single writer)."""
+        if self._commits is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).collect()
+            except Exception as exc:  # no commit folder yet
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                rows = []
+            self._commits = sorted(rows, key=lambda r: (r["run"], r["committed_at"]))
+        return list(self._commits)
 
     def applied_runs(self) -> set[int]:
         return {r["run"] for r in self.commits()}
@@ -354,9 +360,10 @@ class SnapshotTable:
     def publish(self, df: DataFrame, run: int, as_of: dt.datetime) -> str:
         path = f"{self.root}/snapshots/run={run}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame(
-            [(run, path, as_of.isoformat(sep=" "), run_instant().isoformat(sep=" "))], _LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.log_path)
+        row = (run, path, as_of.isoformat(sep=" "), run_instant().isoformat(sep=" "))
+        self.commits()
+        self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        self._commits.append(Row(run=row[0], path=row[1], as_of=row[2], committed_at=row[3]))
         return path
 
 
