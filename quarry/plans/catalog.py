@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,11 +100,11 @@ def reject_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*[F.col(f"`{c}`") for c in FEED_COLUMNS], "reason")
 
 
-def fact_incoming(stage: DataFrame) -> DataFrame:
+def fact_incoming(stage: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The stage tables in fact form. Stage rows are unique per platform and
     key after validation, so the union needs no distinct step."""
     return stage.select(
-        F.col("stage_sk").alias("stage_layer_sk"), F.col("platform").alias("ott_platform"),
+        *(keep or []), F.col("stage_sk").alias("stage_layer_sk"), F.col("platform").alias("ott_platform"),
         *[F.col("duration_season").alias("num_seasons") if c == "duration_season" else F.col(f"`{c}`")
           for c in CONTENT_COLUMNS])
 
@@ -458,3 +458,41 @@ def dashboard_slice(spark: SparkSession, data_dir: str, platforms=None, years=No
 __all__ = [
     "CatalogWarehouse", "check_constraints", "classify_feed", "kpi_summary",
 ]
+
+
+def stage_snapshots(feed: DataFrame, instants: list[tuple[int, dt.datetime]]) -> DataFrame:
+    """The stage tables as they stand after each extract, all runs at once.
+
+    A loaded batch (platform, e) serves every run from e up to the run before
+    the platform's next loaded extract; its rows are replicated to those runs
+    through an equi-join with the small (platform, extract, run) table.
+    """
+    spark = feed.sparkSession
+    classified = classify_feed(feed)
+    runs = spark.createDataFrame([(e, a) for e, a in instants], "run int, as_of timestamp_ntz")
+    last_run = max(e for e, _ in instants)
+    loaded = classified.filter(~F.col("batch_failed")).select("platform", "extract_no").distinct()
+    nxt = F.lead("extract_no").over(Window.partitionBy("platform").orderBy("extract_no"))
+    serves = (loaded.withColumn("until", F.coalesce(nxt - 1, F.lit(last_run)))
+              .select("platform", "extract_no", F.explode(F.sequence(F.col("extract_no"), F.col("until")))
+                      .alias("run"))
+              .join(runs, "run"))
+    ok = classified.filter(F.col("reason").isNull() & ~F.col("batch_failed"))
+    rows = ok.join(serves, ["platform", "extract_no"])
+    return rows.select(
+        "run", "as_of", "platform", "show_id", dashed_md5(F.col("show_id")).alias("stage_sk"),
+        *[typed_date_added(rows).alias(c) if c == "date_added" else F.col(f"`{c}`") for c in CONTENT_COLUMNS],
+        "extract_no")
+
+
+def catalog_fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 2 fact built from every extract in one pass (backfill).
+
+    Equal to applying the extracts one by one, but with a single shuffle on
+    the business key instead of one merge and one rewrite per extract; for
+    rebuilding a history from archived extracts.
+    """
+    feed = _feed(spark, data_dir)
+    snaps = stage_snapshots(feed, extract_instants(feed))
+    incoming = fact_incoming(snaps, keep=["run", "as_of"])
+    return wh.scd2_backfill(incoming, FACT_KEYS, FACT_COMPARE, "run", "as_of", FACT_SK).select(*FACT_COLUMNS)
