@@ -79,20 +79,40 @@ def most_frequent(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
 
 
 def doctor_rollup_of(rx: DataFrame) -> DataFrame:
-    """One feature row per doctor from deduplicated prescription events."""
-    order = F.struct(F.col("recorded_at"), F.col("rx_id"))
-    firsts = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in ATTRIBUTES]
-    main = rx.groupBy("doctor_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.avg(encode_binary(F.col("prescribed"))).alias("prescribed_rate"),
-        *firsts,
-        *[F.avg(c).alias(c) for c in DRUG_MEASURES],
-        F.avg(encode_binary(F.col("received_sample"), "Yes", None)).alias("sample_received_ratio"),
-        F.avg(encode_binary(F.col("attended_drug_seminar"), "Yes", None)).alias("seminar_attended_ratio"))
-    push = most_frequent(rx, "doctor_id", "marketing_push", "marketing_push")
-    return main.join(push, "doctor_id", "left").select(
-        "doctor_id", "n_rows", "prescribed_rate", *ATTRIBUTES, *DRUG_MEASURES, "marketing_push",
-        "sample_received_ratio", "seminar_attended_ratio")
+    """One feature row per doctor from deduplicated prescription events.
+
+    Two aggregation levels over one scan: first per (doctor, marketing push),
+    then per doctor. Every aggregate combines map-side (counts, sums, and
+    "first non-null in (recorded_at, rx_id) order" as the minimum of an
+    (order, value) struct), so a doctor with a large share of all events
+    reaches the per-doctor step as a handful of partial rows.
+    """
+    order = [F.col("recorded_at"), F.col("rx_id")]
+
+    def first_known(c):
+        return F.min(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("v")))).alias(c)
+
+    yes_no = encode_binary(F.col("prescribed"))
+    per_push = rx.groupBy("doctor_id", "marketing_push").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(yes_no).alias("rate_sum"), F.count(yes_no).alias("rate_n"),
+        *[first_known(c) for c in ATTRIBUTES],
+        *[F.sum(c).alias(f"{c}__sum") for c in DRUG_MEASURES],
+        *[F.count(c).alias(f"{c}__n") for c in DRUG_MEASURES],
+        F.sum(encode_binary(F.col("received_sample"), "Yes", None)).alias("sample_yes"),
+        F.sum(encode_binary(F.col("attended_drug_seminar"), "Yes", None)).alias("seminar_yes"))
+    usual_push = F.min(F.when(F.col("marketing_push").isNotNull(),
+                              F.struct((-F.col("n")).alias("neg_n"), F.col("marketing_push").alias("v"))))
+    doc = per_push.groupBy("doctor_id").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        (F.sum("rate_sum") / F.sum("rate_n")).alias("prescribed_rate"),
+        *[F.min(c)["v"].alias(c) for c in ATTRIBUTES],
+        *[(F.sum(f"{c}__sum") / F.sum(f"{c}__n")).alias(c) for c in DRUG_MEASURES],
+        usual_push["v"].alias("marketing_push"),
+        (F.sum("sample_yes") / F.sum("n")).alias("sample_received_ratio"),
+        (F.sum("seminar_yes") / F.sum("n")).alias("seminar_attended_ratio"))
+    return doc.select("doctor_id", "n_rows", "prescribed_rate", *ATTRIBUTES, *DRUG_MEASURES, "marketing_push",
+                      "sample_received_ratio", "seminar_attended_ratio")
 
 
 def label_doctors(rollup: DataFrame) -> DataFrame:
