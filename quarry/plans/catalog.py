@@ -396,7 +396,7 @@ CATALOG_AS_OF_DEFAULT = dt.datetime(2025, 2, 10)
 def catalog_fact_as_of(spark: SparkSession, data_dir: str,
                        instant: dt.datetime = CATALOG_AS_OF_DEFAULT) -> DataFrame:
     """The fact as it stood at ``instant``."""
-    hist = build_warehouse(spark, data_dir).read_fact()
+    hist = materialized_history(spark, data_dir)
     return wh.scd2_as_of(hist, instant).select(
         *FACT_KEYS, FACT_SK, *FACT_COMPARE, "effective_from")
 
@@ -406,19 +406,38 @@ def fact_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.history_laws(build_warehouse(spark, data_dir).read_fact(), FACT_KEYS)
 
 
+def materialized_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact history for reporting, built from every extract in one pass
+    and written once, so the reports below read a table, not a plan.
+
+    It equals the history the run-by-run load publishes (the two are
+    checked against each other); reports only read it.
+    """
+    path = new_run_dir(spark, "catalog_history")
+    catalog_fact_backfill(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def store_summary(spark: SparkSession, history: DataFrame, current_only: bool = True) -> DataFrame:
+    """Recompute the KPI summary in full and store it as a table."""
+    path = new_run_dir(spark, "catalog_summary")
+    kpi_summary(history, current_only).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def catalog_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI summary of current titles, stored as a table."""
-    return build_warehouse(spark, data_dir).refresh_summary()
+    return store_summary(spark, materialized_history(spark, data_dir))
 
 
 def catalog_kpi_summary_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI summary over every fact version, as the original dashboard counted."""
-    return kpi_summary(build_warehouse(spark, data_dir).read_fact(), current_only=False)
+    return kpi_summary(materialized_history(spark, data_dir), current_only=False)
 
 
 def catalog_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct directors, casts and countries per platform."""
-    return distinct_approx(build_warehouse(spark, data_dir).read_fact())
+    return distinct_approx(materialized_history(spark, data_dir))
 
 
 def dashboard_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
