@@ -1,0 +1,72 @@
+"""Generic aggregation, ordering and top-k operators.
+
+Per-entity roll-ups use aggregates that combine map-side; "first" values
+need an explicit order, and modes break ties toward the smallest value.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quarry.operators.clean import qcol
+
+
+def sort_rows(df: DataFrame, keys: list[str], descending: bool = True) -> DataFrame:
+    """Multi-key sort, nulls last."""
+    order = [F.desc_nulls_last(k) if descending else F.asc_nulls_last(k) for k in keys]
+    return df.orderBy(*order)
+
+
+def top_k(df: DataFrame, order: list[Column], k: int = 5) -> DataFrame:
+    """The first k rows by ``order`` (a partial top-k per task, then a merge)."""
+    return df.orderBy(*order).limit(k)
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int = 10,
+                    rank_col: str = "rank") -> DataFrame:
+    """The k best rows of each group with their rank 1..k. Spark limits each
+    task's rows per group to k before the shuffle, so a large group never
+    moves whole."""
+    w = Window.partitionBy(*[qcol(g) for g in group]).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
+
+
+def first_known(col: str, order: list[str]) -> Column:
+    """First non-null value of ``col`` in ``order`` (combines map-side)."""
+    return F.min(F.when(qcol(col).isNotNull(), F.struct(*[qcol(o) for o in order], qcol(col).alias("v"))))["v"]
+
+
+def group_ratio(col: str, value) -> Column:
+    """Share of a group's rows whose value equals ``value``; nulls count in
+    the denominator."""
+    return F.avg(F.when(qcol(col).eqNullSafe(F.lit(value)), 1).otherwise(0))
+
+
+def mode_by(df: DataFrame, key: list[str], col: str, out: str | None = None) -> DataFrame:
+    """Most frequent non-null value per key, ties to the smallest, counted per
+    (key, value) first."""
+    counts = df.filter(qcol(col).isNotNull()).groupBy(*key, col).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.groupBy(*key).agg(F.min(F.struct(-F.col("__n"), qcol(col).alias("v")))["v"].alias(out or col))
+
+
+def entity_rollup(df: DataFrame, key: str, order: list[str], means: list[str] = (), firsts: list[str] = (),
+                  modes: list[str] = (), ratios: dict[str, tuple[str, object]] | None = None) -> DataFrame:
+    """One row per entity: means, first known values in ``order``, modes and
+    value shares. Null keys are left out."""
+    base = df.filter(qcol(key).isNotNull())
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs += [F.avg(qcol(c)).alias(c) for c in means]
+    aggs += [first_known(c, order).alias(c) for c in firsts]
+    aggs += [group_ratio(c, v).alias(name) for name, (c, v) in (ratios or {}).items()]
+    out = base.groupBy(key).agg(*aggs)
+    for c in modes:
+        out = out.join(mode_by(base, [key], c), key, "left")
+    return out
+
+
+def median_split(df: DataFrame, col: str, out: str) -> DataFrame:
+    """1 where the value is strictly above the global median, else 0 (one
+    number reaches the driver)."""
+    median = df.agg(F.percentile(qcol(col), 0.5)).first()[0]
+    return df.withColumn(out, F.when(qcol(col) > F.lit(median), 1).otherwise(0))

@@ -1,6 +1,10 @@
 """Readers and writers."""
 
 from quarry.sources.tables import (
+    land_documents,
+    scan_jdbc,
+    scan_sql,
+    sink_jdbc,
     read_table,
     scan_csv_inferred,
     scan_csv_typed,
@@ -14,6 +18,10 @@ from quarry.sources.tables import (
 )
 
 __all__ = [
+    "land_documents",
+    "scan_jdbc",
+    "scan_sql",
+    "sink_jdbc",
     "read_table",
     "scan_csv_inferred",
     "scan_csv_typed",

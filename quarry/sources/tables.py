@@ -162,3 +162,57 @@ def sink_csv(df: DataFrame, path: str, order_by: list[Column] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def land_documents(df: DataFrame, keys: list[str], target: str,
+                   rejects: str | None = None) -> DataFrame:
+    """Replace a JSON document collection with the deduplicated rows whose
+    keys are all present, and read it back with the same schema.
+
+    Rows with a null key are written to ``rejects`` (CSV with a header) when
+    given. Nulls stay null in the documents; the text 'None' stays text.
+    """
+    distinct = df.dropDuplicates()
+    bad = F.lit(False)
+    for k in keys:
+        bad = bad | F.col(f"`{k}`").isNull()
+    if rejects:
+        distinct.filter(bad).write.mode("overwrite").option("header", True).option("escape", '"').csv(rejects)
+    distinct.filter(~bad).write.mode("overwrite").json(target)
+    return df.sparkSession.read.schema(df.schema).json(target)
+
+
+def scan_sql(spark: SparkSession, query_or_table: str) -> DataFrame:
+    """The result of a SQL statement, or a catalog table or view by name."""
+    text = query_or_table.strip()
+    if " " in text or "\n" in text:
+        return spark.sql(text)
+    return spark.table(text)
+
+
+def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int = 8) -> DataFrame:
+    """Read a database table in parallel: with a numeric ``partition_column``
+    and its bounds, Spark issues ``partitions`` range queries instead of one."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    return reader.load()
+
+
+def sink_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None,
+              batch_size: int = 10_000) -> None:
+    """Write to a database table in batched inserts from every partition.
+
+    ``mode='overwrite'`` truncates and reloads the table. Each partition
+    commits on its own, unlike a single insert transaction.
+    """
+    writer = (df.write.format("jdbc").option("url", url).option("dbtable", table)
+              .option("batchsize", batch_size).option("truncate", mode == "overwrite").mode(mode))
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
