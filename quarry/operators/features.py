@@ -125,19 +125,36 @@ def anova_f_scores(long_df: DataFrame, entity: str, feature: str, value: str, la
     return agg.select(F.col(feature).alias("feature"), f.alias("f_score"))
 
 
+
+def tree_sum(df: DataFrame, fold, size: int) -> np.ndarray:
+    """Sum one NumPy vector of ``size`` values per task, computed by
+    ``fold(batches) -> ndarray`` over the task's Arrow batches.
+
+    Each task emits a single binary row; the rows are combined with a tree
+    reduction on the executors (depth 2), so the driver receives one vector
+    whatever the number of partitions.
+    """
+    ship_to_executors(df.sparkSession)
+
+    def emit(batches):
+        yield pd.DataFrame({"blob": [np.asarray(fold(batches), dtype=float).tobytes()]})
+
+    blobs = df.mapInPandas(emit, "blob binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=float))
+    return blobs.treeAggregate(np.zeros(size), lambda a, b: a + b, lambda a, b: a + b, depth=2)
+
+
 def gram_matrix(df: DataFrame, cols: list[str], intercept: bool = False) -> tuple[np.ndarray, int]:
     """X'X of the listed columns (optionally with a leading column of ones),
     and the row count. Rows with a null in any column are skipped.
 
     Each task folds its rows into a p x p partial sum with NumPy over Arrow
-    batches; the partials are summed by a grouped aggregation over (i, j), so
-    only p^2 numbers reach the driver.
+    batches; partials are tree-reduced, so only p^2 numbers reach the driver.
     """
     p = len(cols) + (1 if intercept else 0)
     names = [f"x{i}" for i in range(len(cols))]
     data = df.select(*[qcol(c).cast("double").alias(n) for c, n in zip(cols, names)]).dropna()
 
-    def partial(batches):
+    def fold(batches):
         g = np.zeros((p, p))
         n = 0
         for b in batches:
@@ -146,18 +163,10 @@ def gram_matrix(df: DataFrame, cols: list[str], intercept: bool = False) -> tupl
                 x = np.hstack([np.ones((x.shape[0], 1)), x])
             g += x.T @ x
             n += x.shape[0]
-        ii, jj = np.meshgrid(range(p), range(p), indexing="ij")
-        yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "v": g.ravel(), "n": n})
+        return np.append(g.ravel(), n)
 
-    ship_to_executors(df.sparkSession)
-    parts = data.mapInPandas(partial, "i int, j int, v double, n long")
-    rows = parts.groupBy("i", "j").agg(F.sum("v").alias("v"), F.sum("n").alias("n")).collect()
-    g = np.zeros((p, p))
-    n = 0
-    for r in rows:
-        g[r["i"], r["j"]] = r["v"]
-        n = r["n"]
-    return g, int(n)
+    total = tree_sum(data, fold, p * p + 1)
+    return total[:-1].reshape(p, p), int(total[-1])
 
 
 def independent_columns(gram: np.ndarray, tol: float = 1e-10) -> list[int]:

@@ -17,13 +17,12 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.clean import qcol
 from quarry.session import ship_to_executors
-from quarry.operators.features import gram_matrix, independent_columns
+from quarry.operators.features import gram_matrix, independent_columns, tree_sum
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
@@ -79,9 +78,67 @@ class GlmFit:
         return logistic_probability(dict(zip(self.terms, self.coefficients)), self.intercept)
 
 
+def _newton_pass(data: DataFrame, names: list[str], beta: np.ndarray):
+    """One distributed pass at ``beta``: X'WX, X'(y - mu) and the deviance,
+    folded per task with NumPy and tree-reduced."""
+    p = len(beta)
+    b = beta.copy()
+
+    def fold(batches):
+        h = np.zeros((p, p))
+        g = np.zeros(p)
+        dev = 0.0
+        for batch in batches:
+            x = np.hstack([batch[names].to_numpy(dtype=float), np.ones((len(batch), 1))])
+            y = batch["__y"].to_numpy(dtype=float)
+            eta = x @ b
+            mu = 1.0 / (1.0 + np.exp(-eta))
+            h += x.T @ (x * (mu * (1.0 - mu))[:, None])
+            g += x.T @ (y - mu)
+            # Binomial deviance, 2 * sum(log(1 + e^eta) - y * eta), computed stably.
+            dev += 2.0 * float(np.sum(np.logaddexp(0.0, eta) - y * eta))
+        return np.concatenate([h.ravel(), g, [dev]])
+
+    total = tree_sum(data, fold, p * p + p + 1)
+    return total[:p * p].reshape(p, p), total[p * p:p * p + p], float(total[-1])
+
+
+def newton_logistic(data: DataFrame, features: list[str], label: str, max_iter: int = 100,
+                    tol: float = 1e-8):
+    """Maximum-likelihood logistic regression with intercept by Newton / IRLS.
+
+    Stops when the relative change of the deviance falls below ``tol`` (so a
+    quasi-separated design stops once the likelihood has settled instead of
+    chasing diverging coefficients). Each iteration is one pass over the
+    rows. Returns (coefficients, intercept, standard errors with the
+    intercept last, iterations).
+    """
+    names = [f"x{i}" for i in range(len(features))]
+    rows = data.select(*[qcol(c).cast("double").alias(n) for c, n in zip(features, names)],
+                       qcol(label).cast("double").alias("__y")).dropna()
+    beta = np.zeros(len(features) + 1)
+    prev = None
+    it = 0
+    converged = False
+    for it in range(1, max_iter + 1):
+        h, g, dev = _newton_pass(rows, names, beta)
+        if prev is not None and abs(prev - dev) / (abs(dev) + 0.1) < tol:
+            converged = True
+            break
+        beta = beta + np.linalg.lstsq(h, g, rcond=None)[0]
+        prev = dev
+    if not converged:
+        h, _, _ = _newton_pass(rows, names, beta)
+    try:
+        se = np.sqrt(np.clip(np.diag(np.linalg.inv(h)), 0, None))
+    except np.linalg.LinAlgError:
+        se = np.full(len(beta), np.nan)
+    return [float(x) for x in beta[:-1]], float(beta[-1]), [float(x) for x in se], it
+
+
 def fit_logistic_glm(train: DataFrame, features: list[str], label: str, drop_degenerate: bool = True,
-                     max_iter: int = 100, tol: float = 1e-12) -> GlmFit:
-    """Unpenalised binomial GLM with intercept (IRLS / Newton), with standard
+                     max_iter: int = 100, tol: float = 1e-8) -> GlmFit:
+    """Unpenalised binomial GLM with intercept (Newton / IRLS), with standard
     errors from the Fisher information.
 
     With ``drop_degenerate``, features that are constant on ``train`` or exact
@@ -96,13 +153,8 @@ def fit_logistic_glm(train: DataFrame, features: list[str], label: str, drop_deg
         keep_idx = {i - 1 for i in idx if i > 0}
         kept = [f for i, f in enumerate(features) if i in keep_idx]
         dropped = [f for i, f in enumerate(features) if i not in keep_idx]
-    data = assemble(train.select(*[qcol(c) for c in kept], qcol(label).cast("double").alias("__y")), kept)
-    glr = GeneralizedLinearRegression(family="binomial", link="logit", fitIntercept=True, regParam=0.0,
-                                      maxIter=max_iter, tol=tol, labelCol="__y", featuresCol="features")
-    model = glr.fit(data)
-    ses = list(model.summary.coefficientStandardErrors)
-    return GlmFit(kept, [float(x) for x in model.coefficients], float(model.intercept),
-                  [float(x) for x in ses], dropped)
+    coefs, intercept, ses, _ = newton_logistic(train, kept, label, max_iter, tol)
+    return GlmFit(kept, coefs, intercept, ses[:-1] + [ses[-1]], dropped)
 
 
 def backward_eliminate(train: DataFrame, features: list[str], label: str, alpha: float = 0.05,
@@ -152,7 +204,7 @@ def fit_weighted_logistic(train: DataFrame, features: list[str], label: str, c:
     total_w = n if balanced else n
     lr = LogisticRegression(featuresCol="features", labelCol="__y", weightCol="__w",
                             regParam=1.0 / (c * total_w), elasticNetParam=0.0, standardization=False,
-                            maxIter=max_iter, tol=1e-10, fitIntercept=True)
+                            maxIter=max_iter, tol=1e-8, fitIntercept=True)
     model = lr.fit(data)
     coefs = dict(zip(features, [float(x) for x in model.coefficients]))
     return coefs, float(model.intercept)
