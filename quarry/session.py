@@ -76,9 +76,9 @@ def ship_to_executors(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Operators that run Python on executors (Arrow-batched model calls, NumPy
-    partial sums) reference functions of this package. When the package is
-    not installed on the workers, it is zipped once per application and
-    distributed with ``SparkContext.addPyFile``.
+    partial sums) reference functions of this package. When the workers
+    cannot import it (not installed there), it is zipped once per
+    application on the driver and distributed with ``SparkContext.addPyFile``.
     """
     import os
     import tempfile
@@ -88,6 +88,12 @@ def ship_to_executors(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    # The probe must not reference this package, or unpickling it on a
+    # worker would already need the import it tests.
+    probe = sc.parallelize([0], 1).map(lambda _: __import__("importlib.util").util.find_spec("quarry") is not None)
+    if probe.first():
+        _SHIPPED.add(app)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="quarry-code-")
     archive = os.path.join(out_dir, "quarry.zip")
