@@ -255,3 +255,25 @@ def empty_long(spark, id_type: T.DataType) -> DataFrame:
     return spark.createDataFrame([], T.StructType([
         T.StructField("id", id_type), T.StructField("feature", T.StringType()),
         T.StructField("value", T.DoubleType())]))
+
+
+def save_fit(spark, state: dict, path: str) -> None:
+    """Store fitted state (scaler statistics, category lists) as a one-row
+    JSON table, so a later job applies the same fit to unseen rows."""
+    import json
+
+    spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode("overwrite").json(path)
+
+
+def load_fit(spark, path: str) -> dict:
+    import json
+
+    return json.loads(spark.read.json(path).first()["state"])
+
+
+def scaler_state(fit: ScalerFit) -> dict:
+    return {c: list(v) for c, v in fit.stats.items()}
+
+
+def scaler_from_state(state: dict) -> ScalerFit:
+    return ScalerFit({c: (v[0], v[1]) for c, v in state.items()})

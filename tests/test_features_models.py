@@ -142,3 +142,16 @@ def test_kmeans_laws(spark):
     for c in range(3):
         members = pts[[r["id"] for r in rows if r["__cluster"] == c]]
         assert np.allclose(members.mean(0), cents[c], atol=1e-9)
+
+
+def test_fitted_state_survives_save_and_load(spark, tmp_path):
+    train = spark.createDataFrame([(1.0, "a"), (3.0, "b")], "x double, c string")
+    unseen = spark.createDataFrame([(2.0, "b"), (5.0, "z")], "x double, c string")
+    scaler = fe.fit_standard_scaler(train, ["x"])
+    cats = fe.fit_categories(train, ["c"])
+    fe.save_fit(spark, {"scaler": fe.scaler_state(scaler), "categories": cats}, str(tmp_path / "fit"))
+    state = fe.load_fit(spark, str(tmp_path / "fit"))
+    again = fe.scaler_from_state(state["scaler"])
+    before = unseen.select(*scaler.exprs(), *fe.one_hot_exprs(cats)).collect()
+    after = unseen.select(*again.exprs(), *fe.one_hot_exprs(state["categories"])).collect()
+    assert before == after == [(0.0, 0.0, 1.0), (3.0, 0.0, 0.0)]
