@@ -160,6 +160,13 @@ class CatalogWarehouse:
                                as_of, FACT_SK)
         self.fact.publish(merged.select(*FACT_COLUMNS), run, as_of)
 
+    def load_stages(self, feed: DataFrame, load_ts: dt.datetime | None = None) -> "CatalogWarehouse":
+        """Stage-load every extract in order, without fact runs."""
+        load_ts = load_ts or wh.run_instant()
+        for extract_no, _ in extract_instants(feed):
+            self.load_stage_extract(feed, extract_no, load_ts)
+        return self
+
     def run_history(self, feed: DataFrame, max_runs: int | None = None,
                     load_ts: dt.datetime | None = None) -> "CatalogWarehouse":
         """Apply extracts in order as stage loads plus type 2 runs.
@@ -321,9 +328,14 @@ def build_warehouse(spark: SparkSession, data_dir: str, max_runs: int | None = N
                                                                               max_runs)
 
 
+def build_stages(spark: SparkSession, data_dir: str) -> CatalogWarehouse:
+    """Stage-load every extract of ``title_feed`` into a fresh warehouse folder."""
+    return CatalogWarehouse(spark, new_run_dir(spark, "catalog")).load_stages(_feed(spark, data_dir))
+
+
 def catalog_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage tables after every batch has been loaded in extract order."""
-    return build_warehouse(spark, data_dir).read_stage()
+    return build_stages(spark, data_dir).read_stage()
 
 
 def catalog_stage_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +373,7 @@ def catalog_fact_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_fact_scd1(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Type 1 fact: the latest stage union, one current row per key, written whole."""
-    w = build_warehouse(spark, data_dir)
+    w = build_stages(spark, data_dir)
     fact = wh.scd1_load(fact_incoming(w.read_stage()), FACT_KEYS, FACT_SK, as_of or wh.run_instant())
     path = f"{w.root}/fact_scd1"
     fact.select(*FACT_COLUMNS).write.mode("overwrite").parquet(path)
