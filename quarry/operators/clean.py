@@ -184,3 +184,20 @@ def check_constraints(df: DataFrame, table_name: str, unique: list[str] | None =
     if not parts:
         raise ValueError("no constraint given")
     return reduce(DataFrame.unionByName, parts)
+
+
+def one_row_per_key(df: DataFrame, keys: list[str], prefer: list[str] | None = None) -> DataFrame:
+    """One row per key. Copies of a row collapse; if a key ever carried
+    different rows, the greatest by ``prefer`` columns, then the whole row,
+    wins, so the choice is deterministic.
+
+    Written as a max over a struct of the row, which Spark aggregates
+    map-side in a hash aggregate (faster than a first-value dedup, which
+    sorts).
+    """
+    prefer = prefer or []
+    others = [c for c in df.columns if c not in keys and c not in prefer]
+    best = F.max(F.struct(*[qcol(c) for c in prefer + others])).alias("__r")
+    return df.groupBy(*[qcol(k) for k in keys]).agg(best).select(
+        *[qcol(k) for k in keys], *[F.col("__r").getField(c).alias(c) for c in prefer + others]).select(
+        *[qcol(c) for c in df.columns])

@@ -123,6 +123,9 @@ def newton_logistic(data: DataFrame, features: list[str], label: str, max_iter:
     for it in range(1, max_iter + 1):
         h, g, dev = _newton_pass(rows, names, beta)
         if prev is not None and abs(prev - dev) / (abs(dev) + 0.1) < tol:
+            # The score and Hessian at this point are in hand: one last
+            # Newton step costs no pass and squares the remaining error.
+            beta = beta + np.linalg.lstsq(h, g, rcond=None)[0]
             converged = True
             break
         beta = beta + np.linalg.lstsq(h, g, rcond=None)[0]

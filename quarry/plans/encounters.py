@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.codes import map_code_ranges, not_exactly, threshold
 from quarry.operators import metrics, profile
-from quarry.operators.clean import columns_of_kind, null_column_names, rows_with_nulls
+from quarry.operators.clean import columns_of_kind, null_column_names, one_row_per_key, rows_with_nulls
 from quarry.sources.tables import read_table
 
 MEASURES = ["time_in_hospital", "num_lab_procedures", "num_procedures", "num_medications",
@@ -35,7 +35,7 @@ def readmission_label(col: str = LABEL_SOURCE) -> F.Column:
 
 def one_per_encounter(df: DataFrame) -> DataFrame:
     """Rows with the same encounter_id are copies: keep one."""
-    return df.dropDuplicates(["encounter_id"])
+    return one_row_per_key(df, ["encounter_id"])
 
 
 def encounter_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

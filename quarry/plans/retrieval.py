@@ -240,8 +240,10 @@ def answer_questions(spark: SparkSession, data_dir: str,
     status = (F.when(F.col("__known").isNull(), F.lit("not_found"))
               .when(F.col("chunk_id").isNull(), F.lit("no_context"))
               .when(F.col("error").isNotNull(), F.lit("error")).otherwise(F.lit("ok")))
-    return out.select("query_id", "entity_id", status.alias("status"), "chunk_id",
-                      F.when(F.col("error").isNull(), F.col("answer")).alias("answer"), "error")
+    out = out.withColumn("status", status)
+    return out.select("query_id", "entity_id", "status", "chunk_id",
+                      F.when(F.col("status") == "ok", F.col("answer")).alias("answer"),
+                      F.when(F.col("status") == "error", F.col("error")).alias("error"))
 
 
 __all__ = ["AppendOnlyStore"]

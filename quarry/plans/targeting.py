@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.codes import encode_binary, lookup_labels, threshold
 from quarry.functions.keys import hash_split, hash_unit_interval
 from quarry.operators import metrics, profile
+from quarry.operators.clean import one_row_per_key
 from quarry.operators.features import (anova_f_scores, fit_categories, fit_pca, fit_standard_scaler,
                                        indicator_name, one_hot_exprs, to_long)
 from quarry.operators.models import (fit_gbt, fit_weighted_logistic, gbt_probability, kmeans_fit,
@@ -54,18 +55,14 @@ TIER_DESCRIPTIONS = {
 
 def prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescription events, one row per rx_id (resent rows are identical copies)."""
-    return read_table(spark, data_dir, "prescriptions").dropDuplicates(["rx_id"])
+    return one_row_per_key(read_table(spark, data_dir, "prescriptions"), ["rx_id"])
 
 
 def profile_load(doctors: DataFrame) -> DataFrame:
     """One row per doctor: exact copies collapse; if a doctor carried two
     different rows the one with the latest updated_at wins (ties broken by
     the full row, so the choice is deterministic)."""
-    cols = doctors.columns
-    others = [c for c in cols if c not in ("doctor_id", "updated_at")]
-    best = F.max(F.struct(F.col("updated_at"), *[F.col(c) for c in others])).alias("r")
-    return doctors.groupBy("doctor_id").agg(best).select(
-        "doctor_id", *[F.col(f"r.{c}").alias(c) for c in cols if c != "doctor_id"]).select(*cols)
+    return one_row_per_key(doctors, ["doctor_id"], prefer=["updated_at"])
 
 
 def most_frequent(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
