@@ -214,7 +214,7 @@ def kpi_summary(fact: DataFrame, current_only: bool = True) -> DataFrame:
     Counts titles, exact 'Movie' and 'TV Show' rows, averages movie duration
     and show seasons, and counts distinct non-null directors and countries.
     A null month or year is a group of its own. ``current_only=False`` counts
-    every version, as the original dashboard view did.
+    every version, open and closed (a view over the whole history).
     """
     src = wh.scd2_current(fact) if current_only else fact
     movie = F.col("type") == "Movie"
@@ -443,7 +443,8 @@ def catalog_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_kpi_summary_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """KPI summary over every fact version, as the original dashboard counted."""
+    """KPI summary over every fact version, open and closed: a title with three
+    versions counts three times."""
     return kpi_summary(materialized_history(spark, data_dir), current_only=False)
 
 
