@@ -72,13 +72,15 @@ def fit_categories(df: DataFrame, cols: list[str], max_categories: int = MAX_CAT
     melted = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("k"), qcol(c).cast("string").alias("v")) for c in cols])).alias("s"))
     distinct = melted.select("s.k", "s.v").filter(F.col("v").isNotNull()).distinct()
-    sizes = {r["k"]: r["n"] for r in distinct.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = {k: n for k, n in sizes.items() if n > max_categories}
-    if too_many:
-        raise ValueError(f"too many categories to encode: {too_many}")
-    out = {c: [] for c in cols}
-    for r in distinct.collect():
+    # One pass; the limit bounds what reaches the driver even when a column
+    # has far too many values, and the check below then refuses the fit.
+    rows = distinct.limit(max_categories * len(cols) + 1).collect()
+    out: dict[str, list] = {c: [] for c in cols}
+    for r in rows:
         out[r["k"]].append(r["v"])
+    too_many = {k: len(v) for k, v in out.items() if len(v) > max_categories}
+    if too_many or len(rows) > max_categories * len(cols):
+        raise ValueError(f"too many categories to encode: {too_many or 'several columns'}")
     return {c: sorted(v) for c, v in out.items()}
 
 

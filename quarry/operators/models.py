@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -79,8 +79,8 @@ class GlmFit:
 
 
 def _newton_pass(data: DataFrame, names: list[str], beta: np.ndarray):
-    """One distributed pass at ``beta``: X'WX, X'(y - mu) and the deviance,
-    folded per task with NumPy and tree-reduced."""
+    """One distributed pass at ``beta``: X'WX, the score X'W(y - mu) and the
+    weighted deviance, folded per task with NumPy and tree-reduced."""
     p = len(beta)
     b = beta.copy()
 
@@ -91,12 +91,13 @@ def _newton_pass(data: DataFrame, names: list[str], beta: np.ndarray):
         for batch in batches:
             x = np.hstack([batch[names].to_numpy(dtype=float), np.ones((len(batch), 1))])
             y = batch["__y"].to_numpy(dtype=float)
+            w = batch["__w"].to_numpy(dtype=float)
             eta = x @ b
             mu = 1.0 / (1.0 + np.exp(-eta))
-            h += x.T @ (x * (mu * (1.0 - mu))[:, None])
-            g += x.T @ (y - mu)
-            # Binomial deviance, 2 * sum(log(1 + e^eta) - y * eta), computed stably.
-            dev += 2.0 * float(np.sum(np.logaddexp(0.0, eta) - y * eta))
+            h += x.T @ (x * (w * mu * (1.0 - mu))[:, None])
+            g += x.T @ (w * (y - mu))
+            # Binomial deviance, 2 * sum(w * (log(1 + e^eta) - y * eta)), computed stably.
+            dev += 2.0 * float(np.sum(w * (np.logaddexp(0.0, eta) - y * eta)))
         return np.concatenate([h.ravel(), g, [dev]])
 
     total = tree_sum(data, fold, p * p + p + 1)
@@ -104,34 +105,44 @@ def _newton_pass(data: DataFrame, names: list[str], beta: np.ndarray):
 
 
 def newton_logistic(data: DataFrame, features: list[str], label: str, max_iter: int = 100,
-                    tol: float = 1e-8):
-    """Maximum-likelihood logistic regression with intercept by Newton / IRLS.
-
-    Stops when the relative change of the deviance falls below ``tol`` (so a
-    quasi-separated design stops once the likelihood has settled instead of
-    chasing diverging coefficients). Each iteration is one pass over the
+                    tol: float = 1e-8, weight: Column | None = None, l2: float = 0.0):
+    """Logistic regression with intercept by Newton / IRLS.
+
+    Minimises the weighted deviance / 2 plus ``l2 / 2 * ||coefficients||^2``
+    (the intercept is not penalised); ``l2 = 0`` is maximum likelihood.
+    Stops when the relative change of the objective falls below ``tol`` (so
+    a quasi-separated design stops once the likelihood has settled instead
+    of chasing diverging coefficients). Each iteration is one pass over the
     rows. Returns (coefficients, intercept, standard errors with the
     intercept last, iterations).
     """
     names = [f"x{i}" for i in range(len(features))]
     rows = data.select(*[qcol(c).cast("double").alias(n) for c, n in zip(features, names)],
-                       qcol(label).cast("double").alias("__y")).dropna()
-    beta = np.zeros(len(features) + 1)
+                       qcol(label).cast("double").alias("__y"),
+                       (weight if weight is not None else F.lit(1.0)).cast("double").alias("__w")).dropna()
+    p = len(features) + 1
+    penalty = np.full(p, float(l2))
+    penalty[-1] = 0.0
+    beta = np.zeros(p)
     prev = None
     it = 0
     converged = False
     for it in range(1, max_iter + 1):
         h, g, dev = _newton_pass(rows, names, beta)
-        if prev is not None and abs(prev - dev) / (abs(dev) + 0.1) < tol:
+        h = h + np.diag(penalty)
+        g = g - penalty * beta
+        obj = dev / 2.0 + float(np.sum(penalty * beta * beta)) / 2.0
+        if prev is not None and abs(prev - obj) / (abs(obj) + 0.1) < tol:
             # The score and Hessian at this point are in hand: one last
             # Newton step costs no pass and squares the remaining error.
             beta = beta + np.linalg.lstsq(h, g, rcond=None)[0]
             converged = True
             break
         beta = beta + np.linalg.lstsq(h, g, rcond=None)[0]
-        prev = dev
+        prev = obj
     if not converged:
         h, _, _ = _newton_pass(rows, names, beta)
+        h = h + np.diag(penalty)
     try:
         se = np.sqrt(np.clip(np.diag(np.linalg.inv(h)), 0, None))
     except np.linalg.LinAlgError:
@@ -189,28 +200,20 @@ def fit_weighted_logistic(train: DataFrame, features: list[str], label: str, c:
                           balanced: bool = True, max_iter: int = 1000):
     """L2 logistic regression with class weights n / (2 n_class).
 
-    The objective sum_i w_i loss_i + ||w||^2 / (2C) equals Spark's weighted
-    mean loss + regParam/2 ||w||^2 with regParam = 1 / (C * sum w); with
-    balanced weights sum w = n. Standardization is off so the penalty applies
-    to the coefficients as given, and the intercept is not penalised.
+    Minimises sum_i w_i loss_i + ||coefficients||^2 / (2C) with an
+    unpenalised intercept, by Newton steps (each one pass over the rows), so
+    it reaches the exact optimum in a few passes.
     """
     counts = {r[0]: r[1] for r in train.groupBy(qcol(label)).count().collect()}
     n = sum(counts.values())
+    weight = F.lit(1.0)
     if balanced:
         weight = F.lit(0.0)
         for cls, cnt in counts.items():
             weight = F.when(qcol(label) == cls, F.lit(n / (2.0 * cnt))).otherwise(weight)
-    else:
-        weight = F.lit(1.0)
-    data = assemble(train.select(*[qcol(x) for x in features], qcol(label).cast("double").alias("__y"),
-                                 weight.alias("__w")), features)
-    total_w = n if balanced else n
-    lr = LogisticRegression(featuresCol="features", labelCol="__y", weightCol="__w",
-                            regParam=1.0 / (c * total_w), elasticNetParam=0.0, standardization=False,
-                            maxIter=max_iter, tol=1e-8, fitIntercept=True)
-    model = lr.fit(data)
-    coefs = dict(zip(features, [float(x) for x in model.coefficients]))
-    return coefs, float(model.intercept)
+    coefs, intercept, _, _ = newton_logistic(train, features, label, max_iter=min(max_iter, 100), tol=1e-12,
+                                             weight=weight, l2=1.0 / c)
+    return dict(zip(features, coefs)), intercept
 
 
 def fit_gbt(train: DataFrame, features: list[str], label: str, n_trees: int = 20, max_depth: int = 2,

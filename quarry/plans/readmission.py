@@ -49,11 +49,13 @@ TREND_GRID = list(range(0, 21))
 
 def clean_encounters(enc: DataFrame, report: list | None = None) -> DataFrame:
     """Cleaning for the study; appends per-step surviving row counts to ``report``."""
-    base = one_per_encounter(enc).withColumn(LABEL, readmission_label())
-    known = cut_lineage(drop_sentinel_rows(base, ["diag_2", "diag_3"], "?"))
+    base = cut_lineage(one_per_encounter(enc).withColumn(LABEL, readmission_label()))
+    known = drop_sentinel_rows(base, ["diag_2", "diag_3"], "?")
     if report is not None:
-        report.append({"step": "one_per_encounter", "rows": base.count()})
-        report.append({"step": "known_diagnoses", "rows": known.count()})
+        unknown = F.col("diag_2").eqNullSafe(F.lit("?")) | F.col("diag_3").eqNullSafe(F.lit("?"))
+        counts = base.agg(F.count(F.lit(1)).alias("n"), F.count_if(~unknown).alias("k")).first()
+        report.append({"step": "one_per_encounter", "rows": counts["n"]})
+        report.append({"step": "known_diagnoses", "rows": counts["k"]})
     trims: list = []
     trimmed = trim_outliers_iqr(known, TRIM_COLUMNS, 1.5, trims if report is not None else None)
     capped = filter_caps(trimmed, VISIT_CAPS)

@@ -155,3 +155,19 @@ def test_fitted_state_survives_save_and_load(spark, tmp_path):
     before = unseen.select(*scaler.exprs(), *fe.one_hot_exprs(cats)).collect()
     after = unseen.select(*again.exprs(), *fe.one_hot_exprs(state["categories"])).collect()
     assert before == after == [(0.0, 0.0, 1.0), (3.0, 0.0, 0.0)]
+
+
+def test_balanced_l2_logistic_reaches_the_optimum(spark):
+    rng = np.random.default_rng(21)
+    n = 300
+    x = rng.normal(size=(n, 3))
+    y = (rng.random(n) < 1 / (1 + np.exp(-(-1.0 + 2 * x[:, 0] - x[:, 2])))).astype(int)
+    df = spark.createDataFrame([tuple(map(float, r)) + (int(t),) for r, t in zip(x, y)],
+                               "a double, b double, c double, y int")
+    coefs, b0 = mo.fit_weighted_logistic(df, ["a", "b", "c"], "y", c=1.0)
+    beta = np.array([coefs["a"], coefs["b"], coefs["c"]])
+    w = np.where(y == 1, n / (2.0 * y.sum()), n / (2.0 * (n - y.sum())))
+    mu = 1 / (1 + np.exp(-(x @ beta + b0)))
+    grad_coef = x.T @ (w * (y - mu)) - beta
+    grad_intercept = np.sum(w * (y - mu))
+    assert np.abs(grad_coef).max() < 1e-8 and abs(grad_intercept) < 1e-8
