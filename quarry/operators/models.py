@@ -253,8 +253,14 @@ def kmeans_fit(df: DataFrame, features: list[str], k: int, seed: int = 42, max_i
     """
     vec = F.array(*[qcol(c).cast("double") for c in features])
     base = df.withColumn("__v", vec)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                   predictionCol="__cluster").fit(assemble(base, features))
+    # k-means iterates over its input; keep the assembled vectors cached for
+    # the fit (recomputed from the source if an executor is lost).
+    vectors = assemble(base, features).select("features").persist()
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+                       predictionCol="__cluster").fit(vectors)
+    finally:
+        vectors.unpersist()
     centres = [list(map(float, c)) for c in model.clusterCenters()]
 
     def assign(frame, cents):
