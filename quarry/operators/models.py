@@ -105,7 +105,8 @@ def _newton_pass(data: DataFrame, names: list[str], beta: np.ndarray):
 
 
 def newton_logistic(data: DataFrame, features: list[str], label: str, max_iter: int = 100,
-                    tol: float = 1e-8, weight: Column | None = None, l2: float = 0.0):
+                    tol: float = 1e-8, weight: Column | None = None, l2: float = 0.0,
+                    start: np.ndarray | None = None):
     """Logistic regression with intercept by Newton / IRLS.
 
     Minimises the weighted deviance / 2 plus ``l2 / 2 * ||coefficients||^2``
@@ -123,7 +124,7 @@ def newton_logistic(data: DataFrame, features: list[str], label: str, max_iter:
     p = len(features) + 1
     penalty = np.full(p, float(l2))
     penalty[-1] = 0.0
-    beta = np.zeros(p)
+    beta = np.zeros(p) if start is None else np.asarray(start, dtype=float).copy()
     prev = None
     it = 0
     converged = False
@@ -151,7 +152,7 @@ def newton_logistic(data: DataFrame, features: list[str], label: str, max_iter:
 
 
 def fit_logistic_glm(train: DataFrame, features: list[str], label: str, drop_degenerate: bool = True,
-                     max_iter: int = 100, tol: float = 1e-8) -> GlmFit:
+                     max_iter: int = 100, tol: float = 1e-8, start: GlmFit | None = None) -> GlmFit:
     """Unpenalised binomial GLM with intercept (Newton / IRLS), with standard
     errors from the Fisher information.
 
@@ -167,24 +168,36 @@ def fit_logistic_glm(train: DataFrame, features: list[str], label: str, drop_deg
         keep_idx = {i - 1 for i in idx if i > 0}
         kept = [f for i, f in enumerate(features) if i in keep_idx]
         dropped = [f for i, f in enumerate(features) if i not in keep_idx]
-    coefs, intercept, ses, _ = newton_logistic(train, kept, label, max_iter, tol)
+    init = None
+    if start is not None:
+        # Warm start from an earlier fit: its coefficient where the term was
+        # fitted, else 0.
+        known = dict(zip(start.terms, start.coefficients))
+        init = np.array([known.get(t, 0.0) for t in kept] + [start.intercept])
+    coefs, intercept, ses, _ = newton_logistic(train, kept, label, max_iter, tol, start=init)
     return GlmFit(kept, coefs, intercept, ses[:-1] + [ses[-1]], dropped)
 
 
 def backward_eliminate(train: DataFrame, features: list[str], label: str, alpha: float = 0.05,
-                       drop_degenerate: bool = False):
+                       drop_degenerate: bool = False, first_fit: GlmFit | None = None):
     """Refit, dropping every non-intercept term with p > alpha each round,
     until none remains. Returns (final fit, {term: round dropped}, rounds).
 
     The starting features are expected to be independent (as left by
     :func:`fit_logistic_glm`); subsets of them stay independent, so rounds
-    skip the degeneracy check unless asked."""
+    skip the degeneracy check unless asked. ``first_fit``, a fit of exactly
+    ``features``, serves as round 1 instead of being fitted again."""
     current = list(features)
     dropped_round: dict[str, int] = {}
     rounds = 0
     while True:
         rounds += 1
-        fit = fit_logistic_glm(train, current, label, drop_degenerate=drop_degenerate)
+        if rounds == 1 and first_fit is not None and first_fit.terms == current:
+            fit = first_fit
+        else:
+            # Each round starts from zero: with quasi-separated terms the
+            # stopping point, and so their p-values, depend on the start.
+            fit = fit_logistic_glm(train, current, label, drop_degenerate=drop_degenerate)
         for name in fit.dropped:
             dropped_round.setdefault(name, rounds)
         pv = fit.p_values()

@@ -121,7 +121,8 @@ class ReadmissionStudy:
 
     @cached_property
     def elimination(self):
-        fit, dropped, rounds = backward_eliminate(self.train, self.glm.terms, "label", P_THRESHOLD)
+        fit, dropped, rounds = backward_eliminate(self.train, self.glm.terms, "label", P_THRESHOLD,
+                                                  first_fit=self.glm)
         return fit, dropped, rounds
 
     @cached_property
