@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from quarry.functions.dates import month_bucket, parse_date_by
 from quarry.functions.keys import dashed_md5
 from quarry.operators import warehouse as wh
-from quarry.operators.clean import check_constraints
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
@@ -487,10 +486,6 @@ def dashboard_slice(spark: SparkSession, data_dir: str, platforms=None, years=No
                         "release_year", lo, hi)
 
 
-__all__ = [
-    "CatalogWarehouse", "check_constraints", "classify_feed", "kpi_summary",
-]
-
 
 def stage_snapshots(feed: DataFrame, instants: list[tuple[int, dt.datetime]]) -> DataFrame:
     """The stage tables as they stand after each extract, all runs at once.

@@ -244,6 +244,3 @@ def answer_questions(spark: SparkSession, data_dir: str,
     return out.select("query_id", "entity_id", "status", "chunk_id",
                       F.when(F.col("status") == "ok", F.col("answer")).alias("answer"),
                       F.when(F.col("status") == "error", F.col("error")).alias("error"))
-
-
-__all__ = ["AppendOnlyStore"]

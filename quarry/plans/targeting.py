@@ -399,6 +399,3 @@ def prescriber_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     test = {name: df.filter(F.col("split") == "test") for name, df in
             [("logistic", run.logistic), ("gbt", run.gbt)]}
     return metrics.compare_models(test, "prescribed_binary", "predicted", "probability")
-
-
-__all__ = ["TargetingRun", "doctor_rollup_of", "label_doctors", "profile_load"]
