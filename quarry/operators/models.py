@@ -106,7 +106,7 @@ def _newton_pass(data: DataFrame, names: list[str], beta: np.ndarray):
 
 def newton_logistic(data: DataFrame, features: list[str], label: str, max_iter: int = 100,
                     tol: float = 1e-8, weight: Column | None = None, l2: float = 0.0,
-                    start: np.ndarray | None = None):
+                    start: np.ndarray | None = None, first_pass: tuple | None = None):
     """Logistic regression with intercept by Newton / IRLS.
 
     Minimises the weighted deviance / 2 plus ``l2 / 2 * ||coefficients||^2``
@@ -114,8 +114,9 @@ def newton_logistic(data: DataFrame, features: list[str], label: str, max_iter:
     Stops when the relative change of the objective falls below ``tol`` (so
     a quasi-separated design stops once the likelihood has settled instead
     of chasing diverging coefficients). Each iteration is one pass over the
-    rows. Returns (coefficients, intercept, standard errors with the
-    intercept last, iterations).
+    rows. ``first_pass`` may carry (X'WX, score, deviance) already computed
+    at the start point. Returns (coefficients, intercept, standard errors
+    with the intercept last, iterations).
     """
     names = [f"x{i}" for i in range(len(features))]
     rows = data.select(*[qcol(c).cast("double").alias(n) for c, n in zip(features, names)],
@@ -129,7 +130,10 @@ def newton_logistic(data: DataFrame, features: list[str], label: str, max_iter:
     it = 0
     converged = False
     for it in range(1, max_iter + 1):
-        h, g, dev = _newton_pass(rows, names, beta)
+        if it == 1 and first_pass is not None:
+            h, g, dev = first_pass
+        else:
+            h, g, dev = _newton_pass(rows, names, beta)
         h = h + np.diag(penalty)
         g = g - penalty * beta
         obj = dev / 2.0 + float(np.sum(penalty * beta * beta)) / 2.0
@@ -162,7 +166,24 @@ def fit_logistic_glm(train: DataFrame, features: list[str], label: str, drop_deg
     """
     dropped: list[str] = []
     kept = list(features)
-    if drop_degenerate and features:
+    first = None
+    if drop_degenerate and features and start is None:
+        # At coefficients 0 every weight mu (1 - mu) is 1/4, so the first
+        # Newton pass yields the Gram matrix X'X (intercept last) for the
+        # degeneracy check, and its kept blocks start the fit.
+        p_all = len(features)
+        names_all = [f"x{i}" for i in range(p_all)]
+        rows_all = train.select(*[qcol(c).cast("double").alias(n) for c, n in zip(features, names_all)],
+                                qcol(label).cast("double").alias("__y"), F.lit(1.0).alias("__w")).dropna()
+        h0, g0, dev0 = _newton_pass(rows_all, names_all, np.zeros(p_all + 1))
+        order = [p_all] + list(range(p_all))
+        idx = independent_columns((h0 * 4.0)[np.ix_(order, order)])
+        keep_idx = sorted(i - 1 for i in idx if i > 0)
+        kept = [features[i] for i in keep_idx]
+        dropped = [f for i, f in enumerate(features) if i not in set(keep_idx)]
+        sel = keep_idx + [p_all]
+        first = (h0[np.ix_(sel, sel)], g0[sel], dev0)
+    elif drop_degenerate and features:
         g, _ = gram_matrix(train, features, intercept=True)
         idx = independent_columns(g)
         keep_idx = {i - 1 for i in idx if i > 0}
@@ -174,7 +195,7 @@ def fit_logistic_glm(train: DataFrame, features: list[str], label: str, drop_deg
         # fitted, else 0.
         known = dict(zip(start.terms, start.coefficients))
         init = np.array([known.get(t, 0.0) for t in kept] + [start.intercept])
-    coefs, intercept, ses, _ = newton_logistic(train, kept, label, max_iter, tol, start=init)
+    coefs, intercept, ses, _ = newton_logistic(train, kept, label, max_iter, tol, start=init, first_pass=first)
     return GlmFit(kept, coefs, intercept, ses[:-1] + [ses[-1]], dropped)
 
 
