@@ -357,9 +357,18 @@ class SnapshotTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
-    def publish(self, df: DataFrame, run: int, as_of: dt.datetime) -> str:
+    def write_snapshot(self, df: DataFrame, run: int) -> str:
+        """Write a snapshot into a fresh folder; it stays invisible until
+        :meth:`commit` names it."""
         path = f"{self.root}/snapshots/run={run}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def publish(self, df: DataFrame, run: int, as_of: dt.datetime) -> str:
+        """Write a snapshot and commit it: the run becomes visible at once."""
+        return self.commit(self.write_snapshot(df, run), run, as_of)
+
+    def commit(self, path: str, run: int, as_of: dt.datetime) -> str:
         row = (run, path, as_of.isoformat(sep=" "), run_instant().isoformat(sep=" "))
         self.commits()
         self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)

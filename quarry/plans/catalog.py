@@ -357,14 +357,24 @@ def catalog_fact_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_fact_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load that stops after its first run and is then started again.
+    """A type 2 load that is stopped twice and started again each time.
 
-    The second start finds run 1 committed, skips it, and applies the rest;
-    the result equals the uninterrupted history.
+    The first start stops after its first run. The second is cut off while
+    publishing the next run: the snapshot folder is written but no commit
+    record follows, so nothing of it is visible. The third start finds the
+    committed runs, re-applies the interrupted extract and finishes; the
+    result equals the uninterrupted history.
     """
     feed = _feed(spark, data_dir)
     w = CatalogWarehouse(spark, new_run_dir(spark, "catalog"))
     w.run_history(feed, max_runs=1)
+    pending = [(e, a) for e, a in extract_instants(feed) if e not in w.fact.applied_runs()]
+    if pending:
+        run, as_of = pending[0]
+        w.load_stage_extract(feed, run, wh.run_instant())
+        merged = wh.scd2_merge(w.read_fact(), fact_incoming(w.read_stage()), FACT_KEYS, FACT_COMPARE,
+                               as_of, FACT_SK)
+        w.fact.write_snapshot(merged.select(*FACT_COLUMNS), run)  # stopped before the commit
     w.run_history(feed)
     w.run_history(feed)  # everything applied: a no-op
     return w.read_fact()
