@@ -236,3 +236,25 @@ def encounter_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
         [(r["step"], r["column_name"], r["q1"], r["q3"], r["upper_fence"], r["removed"], r["remaining"])
          for r in report],
         "step int, column_name string, q1 double, q3 double, upper_fence double, removed bigint, remaining bigint")
+
+
+CALIBRATION_BANDS = 10
+
+
+def readmission_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against predicted readmission on the test split, per band of
+    predicted probability ([0, 0.1), [0.1, 0.2), ... [0.9, 1.0]).
+
+    A well calibrated model has observed_rate close to mean_probability in
+    every band. Bands are fixed-width, so no global ordering of the rows is
+    needed: one aggregation keyed by band.
+    """
+    scored = ReadmissionStudy(spark, data_dir).scored.filter(F.col("split") == "test")
+    band = F.least(F.floor(F.col("probability") * CALIBRATION_BANDS), F.lit(CALIBRATION_BANDS - 1)).cast("int")
+    return scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("encounters"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate")).select(
+        "band", (F.col("band") / F.lit(float(CALIBRATION_BANDS))).alias("band_low"),
+        ((F.col("band") + 1) / F.lit(float(CALIBRATION_BANDS))).alias("band_high"),
+        "encounters", "mean_probability", "observed_rate").orderBy("band")

@@ -399,3 +399,18 @@ def prescriber_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     test = {name: df.filter(F.col("split") == "test") for name, df in
             [("logistic", run.logistic), ("gbt", run.gbt)]}
     return metrics.compare_models(test, "prescribed_binary", "predicted", "probability")
+
+
+def prescriber_drug_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per doctor and drug type: events, prescribing rate (Yes / No events,
+    others left out) and mean cost, for territory planning.
+
+    One aggregation keyed by (doctor, drug type) over the deduplicated
+    events; it combines map-side, so the hot prescriber costs one partial row
+    per task and drug type.
+    """
+    rx = prescriptions(spark, data_dir)
+    return rx.groupBy("doctor_id", "drug_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        F.avg(encode_binary(F.col("prescribed"))).alias("prescribed_rate"),
+        F.avg("average_cost_eur").alias("mean_cost_eur"))

@@ -171,3 +171,13 @@ def test_balanced_l2_logistic_reaches_the_optimum(spark):
     grad_coef = x.T @ (w * (y - mu)) - beta
     grad_intercept = np.sum(w * (y - mu))
     assert np.abs(grad_coef).max() < 1e-8 and abs(grad_intercept) < 1e-8
+
+
+def test_calibration_bands_cover_the_test_split(spark, sf001):
+    from quarry.plans import readmission as r
+
+    study_bands = r.readmission_calibration(spark, sf001).collect()
+    assert sum(b["encounters"] for b in study_bands) > 0
+    for b in study_bands:
+        assert b["band_low"] <= b["mean_probability"] <= b["band_high"]
+        assert 0.0 <= b["observed_rate"] <= 1.0
