@@ -95,29 +95,32 @@ def score_tail_counts(df: DataFrame, label: str, score: str, group: list[str] |
     and a window within the bucket gives the running part. No task holds all
     distinct scores.
     """
-    outer = group or []
-    if not group:
-        df = df.withColumn("__g", F.lit(0))
-        group = ["__g"]
+    group = group or []
     gcols = [qcol(g) for g in group]
     per = (df.filter(qcol(score).isNotNull() & qcol(label).isin(0, 1))
            .groupBy(*gcols, qcol(score).cast("double").alias("t"))
            .agg(F.count_if(qcol(label) == 1).cast("bigint").alias("pos"),
                 F.count_if(qcol(label) == 0).cast("bigint").alias("neg")))
-    bounds = per.groupBy(*gcols).agg(F.min("t").alias("lo"), F.max("t").alias("hi"),
-                                     F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    per = per.join(bounds, group)
+    stats = [F.min("t").alias("lo"), F.max("t").alias("hi"), F.sum("pos").alias("P"), F.sum("neg").alias("N")]
+    if group:
+        per = per.join(per.groupBy(*gcols).agg(*stats), group)
+    else:
+        # Four numbers: carried as literals rather than joined on a constant.
+        b = per.agg(*stats).first()
+        per = per.withColumns({"lo": F.lit(b["lo"]).cast("double"), "hi": F.lit(b["hi"]).cast("double"),
+                               "P": F.lit(b["P"]).cast("bigint"), "N": F.lit(b["N"]).cast("bigint")})
     span = F.col("hi") - F.col("lo")
     bucket = F.when(span > 0, F.least(F.lit(buckets - 1),
                                       F.floor((F.col("t") - F.col("lo")) / span * buckets))).otherwise(0)
     per = per.withColumn("b", bucket.cast("int"))
     totals = per.groupBy(*gcols, "b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
+    # At most ``buckets`` rows per group reach this window.
     above = Window.partitionBy(*gcols).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*gcols, "b", F.coalesce(F.sum("bp").over(above), F.lit(0)).alias("op"),
                             F.coalesce(F.sum("bn").over(above), F.lit(0)).alias("on"))
     within = Window.partitionBy(*gcols, "b").orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, 0)
     return (per.join(offsets, group + ["b"])
-            .select(*[qcol(g) for g in outer], "t", "pos", "neg", F.col("P"), F.col("N"),
+            .select(*gcols, "t", "pos", "neg", F.col("P"), F.col("N"),
                     (F.col("op") + F.sum("pos").over(within)).alias("tail_pos"),
                     (F.col("on") + F.sum("neg").over(within)).alias("tail_neg")))
 
