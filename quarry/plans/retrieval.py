@@ -18,6 +18,7 @@ stored and never rewrites the given tables.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,8 +102,9 @@ def fill_transcripts(spark: SparkSession, store: AppendOnlyStore, media: DataFra
     missing = media.join(stored.select("entity_id"), "entity_id", "left_anti")
     results = call_model_isolated(missing.select("entity_id", "content"), "entity_id", "content",
                                   transcriber, out="text", strip=False)
-    run_path = store.path + "_calls"
-    results.write.mode("append").parquet(run_path)
+    # This run's calls only: earlier runs' transcripts are already stored.
+    run_path = f"{store.path}_calls/{uuid.uuid4().hex}"
+    results.write.parquet(run_path)
     done = spark.read.parquet(run_path)
     ok = done.filter(F.col("error").isNull())
     store.append(ok.select("entity_id", F.col("text"),

@@ -128,8 +128,11 @@ def test_fill_transcribes_only_missing_entities(spark, tmp_path):
             raise AssertionError("stored entity transcribed again")
         raise RuntimeError("unreadable audio")
 
-    again = plan.fill_transcripts(spark, store, media, must_not_run)
-    assert {r["entity_id"] for r in again.filter("error is null").collect()} >= {"a", "b"}
+    rows = plan.fill_transcripts(spark, store, media, must_not_run).collect()
+    again = {r["entity_id"]: r for r in rows}
+    assert len(rows) == 3 and sorted(again) == ["a", "b", "c"]
+    assert again["b"]["origin"] == "stored" and again["b"]["text"] == "HEARD 2 BYTES"
+    assert again["c"]["error"] is not None
 
 
 def test_offline_encoder_is_deterministic_and_normalised(spark):
