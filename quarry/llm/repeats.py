@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.texts import blocks, flat, map_arrow, mix, per_row, stored
+from quarry.llm.texts import blocks, flat, map_arrow, mix, per_row, split, stored
 
 WINDOW, ANCHOR = 50, 20
 #: Windows in a piece of text; its first and its last window then cover all of it.
@@ -51,6 +51,11 @@ def window_hash(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return h
 
 
+def piece_hash(words: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash of all bytes of some pieces, from their first and last windows."""
+    return mix(window_hash(words, start) * _ODD[4] + window_hash(words, start + size - 1) + size.astype(np.uint64))
+
+
 def anchor_runs(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring windows with the same anchor: first window, number of windows, anchor."""
     none = np.zeros(0, np.int64)
@@ -82,14 +87,6 @@ def anchor_runs(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return start, np.minimum(left, PIECE), h[start]
 
 
-def split(parts: np.ndarray, n: int, *columns: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
-    """Deal rows out to parts: those used, and of each the rows' columns as bytes."""
-    order = np.argsort(parts, kind="stable")
-    edges = np.searchsorted(parts[order], np.arange(n + 1))
-    used = np.flatnonzero(np.diff(edges))
-    return used, [[c[edges[p]:edges[p + 1]].tobytes() for p in used] for c in (x[order] for x in columns)]
-
-
 def joined(batches: list[pa.RecordBatch], name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """A binary column's arrays one after the other, and the row of each value."""
     parts = [np.frombuffer(x, kind) for b in batches for x in b[name].to_pylist()]
@@ -194,7 +191,7 @@ def deal_pieces(packed: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
                     anchor = np.concatenate([anchor[~often], window_hash(words, each)])
                 if not len(start):
                     continue
-                text = mix(window_hash(words, start) * _ODD[4] + window_hash(words, start + size - 1) + size.astype(np.uint64))
+                text = piece_hash(words, start, size)
                 order = np.lexsort((doc, text))
                 first = np.concatenate([[True], text[order][1:] != text[order][:-1]])
                 least = np.empty(len(doc), np.int64)
@@ -202,19 +199,20 @@ def deal_pieces(packed: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
                 # A later document's copy of a piece is repeated, whatever other blocks have.
                 late = doc > least
                 yield batch(part=pa.array([int(row["block"] % parts)], pa.int32()), block=[row["block"]], start=[start[late].tobytes()], size=[size[late].astype(np.uint8).tobytes()],
-                            doc=[b""], anchor=[b""], piece=[b""], text=[b""])
-                start, size, doc, anchor, text = (c[~late] for c in (start, size, doc, anchor, text))
-                part = mix(anchor) % np.uint64(parts)
-                used, columns = split(part, parts, start, size.astype(np.uint8), doc, anchor, text)
+                            doc=[b""], anchor=[b""], text=[b""])
+                start, size, doc, anchor = (c[~late] for c in (start, size, doc, anchor))
+                x = mix(anchor)
+                part = x % np.uint64(parts)
+                used, columns = split(part, parts, start, size.astype(np.uint8), doc, (x >> np.uint64(32)).astype(np.uint32))
                 order = np.argsort(part, kind="stable")
                 length = (size + WINDOW - 1)[order]
                 place = np.repeat(start[order], length) + np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
                 cuts = np.concatenate([[0], np.cumsum(length)])[np.searchsorted(part[order], np.arange(parts + 1))]
                 bodies = data[place]
-                yield batch(part=used.astype(np.int32), block=np.full(len(used), row["block"]), **dict(zip(("start", "size", "doc", "anchor", "piece"), columns, strict=True)),
-                            text=[bodies[cuts[p]:cuts[p + 1]].tobytes() for p in used])
+                yield batch(part=used.astype(np.int32), block=np.full(len(used), row["block"]), **dict(zip(("start", "size", "doc", "anchor"), columns, strict=True)),
+                            text=[pa.compress(bodies[cuts[p]:cuts[p + 1]].tobytes(), "zstd", asbytes=True) for p in used])
 
-    return map_arrow(packed.join(lists, "block", "left"), run, "part int, block long, start binary, size binary, doc binary, anchor binary, piece binary, text binary").repartition(parts, "part")
+    return map_arrow(packed.join(lists, "block", "left"), run, "part int, block long, start binary, size binary, doc binary, anchor binary, text binary").repartition(parts, "part")
 
 
 def dense(codes: np.ndarray, limit: int) -> tuple[np.ndarray, int]:
@@ -340,10 +338,13 @@ def find_repeats(dealt: DataFrame) -> DataFrame:
         known = np.repeat(np.array([x == b"" for b in got for x in b["doc"].to_pylist()]), np.bincount(row, minlength=len(block)))
         marks = [(block[row[known]], start[known], size[known])]
         block, start, size = block[row[~known]], start[~known], size[~known]
-        doc, anchor, piece = (joined(got, c, t)[0] for c, t in (("doc", np.int64), ("anchor", np.uint64), ("piece", np.uint64)))
-        text = np.frombuffer(b"".join(x for b in got for x in b["text"].to_pylist()), np.uint8)
+        doc, anchor = (joined(got, c, t)[0] for c, t in (("doc", np.int64), ("anchor", np.uint32)))
         if len(start):
+            n_bytes = np.bincount(row[~known], size + WINDOW - 1, int(row[-1]) + 1).astype(np.int64).tolist()
+            packed = (x for b in got for x in b["text"].to_pylist())
+            text = np.frombuffer(b"".join(pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(packed, n_bytes, strict=False) if x), np.uint8)
             begin = np.cumsum(size + WINDOW - 1) - (size + WINDOW - 1)
+            piece = piece_hash(words_at(text), begin, size)
             order = np.lexsort((doc, piece, anchor))
             new = np.concatenate([[True], piece[order][1:] != piece[order][:-1]])
             first, which = order[new], np.cumsum(new) - 1
