@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.texts import add_columns
+from quarry.llm.texts import add_columns, stored
 
 #: How byte-level vocabularies of this kind part a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +51,7 @@ def length_histogram(counted: DataFrame) -> DataFrame:
     docs_share >= q the q-quantile; total_tokens of all documents;
     truncated_tokens, what is kept of them when texts are cut at this length.
     """
-    lengths = counted.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs"))
+    lengths = stored(counted.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs")))
     # Sums run within blocks of lengths and over the blocks, so no task needs all lengths.
     lengths = lengths.withColumns({"_block": F.floor(F.col("n_tokens") / 4096), "_tokens": F.col("n_tokens") * F.col("n_docs")})
     blocks = lengths.groupBy("_block").agg(F.sum("n_docs").alias("_d"), F.sum("_tokens").alias("_t"))

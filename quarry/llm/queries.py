@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, language, language_model, lengths, mixing, near_duplicates, quality_rules, repeats, resampling, urls
+from quarry.llm.texts import stored
 from quarry.sources import read_table
 
 #: Sites that are let in or kept out whatever their urls say.
@@ -43,7 +44,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, sources weighing 1, 2, 3 in turn."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    docs = stored(read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
