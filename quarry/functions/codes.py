@@ -14,13 +14,15 @@ ICD9_CHAPTER_RANGES = [
     (710, 739), (740, 759), (760, 779), (780, 799), (800, 999),
 ]
 ICD9_PREFIX_CHAPTERS = {"V": 18, "E": 19}
+DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def map_code_ranges(code: Column, ranges=ICD9_CHAPTER_RANGES,
                     prefixes=ICD9_PREFIX_CHAPTERS, default: int = 0) -> Column:
     """Range lookup: the 1-based index of the inclusive range holding the
     numeric code; prefix letters map to their own number; else ``default``."""
-    number = code.try_cast("double")
+    # Casts also take text such as '250D'; only plain decimals are codes.
+    number = F.when(code.rlike(DECIMAL), code.try_cast("double"))
     expr = F.lit(default)
     for idx in range(len(ranges) - 1, -1, -1):
         lo, hi = ranges[idx]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Supported layouts. ISO with one- or two-digit month and day, and day-first
 # with a two-digit year. Two-digit years 69-99 are 1969-1999, 00-68 are
 # 2000-2068 (the POSIX %y convention).
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+ISO_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 TWO_DIGIT_YEAR_PIVOT = 69
 
 

@@ -191,9 +191,9 @@ def one_row_per_key(df: DataFrame, keys: list[str], prefer: list[str] | None = N
     different rows, the greatest by ``prefer`` columns, then the whole row,
     wins, so the choice is deterministic.
 
-    Written as a max over a struct of the row, which Spark aggregates
-    map-side in a hash aggregate (faster than a first-value dedup, which
-    sorts).
+    Written as a max over a struct of the row, which combines map-side. It needs
+    every column and sorts; where copies are identical, select what is needed
+    and take ``distinct()`` instead.
     """
     prefer = prefer or []
     others = [c for c in df.columns if c not in keys and c not in prefer]

@@ -19,10 +19,6 @@ from pyspark.sql import types as T
 from quarry.operators.clean import qcol
 from quarry.session import ship_to_executors
 
-# Safety bound on the categories of one encoded column: one-hot columns are
-# built as a projection, so each category becomes a column of the plan.
-MAX_CATEGORIES = 5000
-
 
 @dataclass
 class ScalerFit:
@@ -62,25 +58,19 @@ def fit_minmax_scaler(df: DataFrame, cols: list[str]) -> ScalerFit:
     return ScalerFit(stats)
 
 
-def fit_categories(df: DataFrame, cols: list[str], max_categories: int = MAX_CATEGORIES) -> dict[str, list]:
+def fit_categories(df: DataFrame, cols: list[str]) -> dict[str, list]:
     """Sorted distinct non-null values of each column.
 
     The distinct step is a two-level aggregation over a (column, value) melt;
-    only the category lists reach the driver, and a column with more than
-    ``max_categories`` values is refused rather than silently truncated.
+    only the category lists reach the driver. Each category becomes a column.
     """
     melted = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("k"), qcol(c).cast("string").alias("v")) for c in cols])).alias("s"))
     distinct = melted.select("s.k", "s.v").filter(F.col("v").isNotNull()).distinct()
-    # One pass; the limit bounds what reaches the driver even when a column
-    # has far too many values, and the check below then refuses the fit.
-    rows = distinct.limit(max_categories * len(cols) + 1).collect()
+    rows = distinct.collect()
     out: dict[str, list] = {c: [] for c in cols}
     for r in rows:
         out[r["k"]].append(r["v"])
-    too_many = {k: len(v) for k, v in out.items() if len(v) > max_categories}
-    if too_many or len(rows) > max_categories * len(cols):
-        raise ValueError(f"too many categories to encode: {too_many or 'several columns'}")
     return {c: sorted(v) for c, v in out.items()}
 
 
@@ -192,14 +182,24 @@ def independent_columns(gram: np.ndarray, tol: float = 1e-10) -> list[int]:
 
 
 def vif_from_gram(gram: np.ndarray) -> list[float | None]:
-    """VIF_i = G_ii * (G^-1)_ii of an uncentred Gram matrix; None when singular."""
-    try:
-        if np.linalg.cond(gram) > 1e12:
-            raise np.linalg.LinAlgError
-        inv = np.linalg.inv(gram)
-    except np.linalg.LinAlgError:
-        return [None] * gram.shape[0]
-    return [float(gram[i, i] * inv[i, i]) for i in range(gram.shape[0])]
+    """VIF_i = G_ii * (G^-1)_ii of an uncentred Gram matrix.
+
+    None for features that take part in a linear dependence. For the others, any
+    independent set of the rest spans the same space, so the pseudo-inverse of the
+    scaled matrix gives their value.
+    """
+    size = np.sqrt(np.diag(gram))
+    used = np.flatnonzero(size > 0)
+    scaled = gram[np.ix_(used, used)] / np.outer(size[used], size[used])
+    values, vectors = np.linalg.eigh(scaled)
+    dependent = values <= 1e-12 * max(values.max(initial=0.0), 1.0)
+    involved = (np.abs(vectors[:, dependent]) > 1e-6).any(axis=1)
+    inverse = np.linalg.pinv(scaled, rcond=1e-12, hermitian=True)
+    out: list[float | None] = [None] * gram.shape[0]
+    for k, i in enumerate(used):
+        if not involved[k]:
+            out[i] = float(inverse[k, k])
+    return out
 
 
 @dataclass

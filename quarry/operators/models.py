@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -146,8 +147,7 @@ def newton_logistic(data: DataFrame, features: list[str], label: str, max_iter:
         beta = beta + np.linalg.lstsq(h, g, rcond=None)[0]
         prev = obj
     if not converged:
-        h, _, _ = _newton_pass(rows, names, beta)
-        h = h + np.diag(penalty)
+        raise RuntimeError(f"the fit has not settled after {max_iter} Newton steps")
     try:
         se = np.sqrt(np.clip(np.diag(np.linalg.inv(h)), 0, None))
     except np.linalg.LinAlgError:
@@ -245,7 +245,7 @@ def fit_weighted_logistic(train: DataFrame, features: list[str], label: str, c:
         weight = F.lit(0.0)
         for cls, cnt in counts.items():
             weight = F.when(qcol(label) == cls, F.lit(n / (2.0 * cnt))).otherwise(weight)
-    coefs, intercept, _, _ = newton_logistic(train, features, label, max_iter=min(max_iter, 100), tol=1e-12,
+    coefs, intercept, _, _ = newton_logistic(train, features, label, max_iter=max_iter, tol=1e-12,
                                              weight=weight, l2=1.0 / c)
     return dict(zip(features, coefs)), intercept
 
@@ -277,13 +277,13 @@ def sq_distance(vec: Column, centre: list[float]) -> Column:
 
 
 def kmeans_fit(df: DataFrame, features: list[str], k: int, seed: int = 42, max_iter: int = 300,
-               tol: float = 1e-4, refine_rounds: int = 50):
+               tol: float = 1e-4, refine_rounds: int = 1000):
     """k-means with MLlib (k-means|| init, Lloyd iterations), then exact Lloyd
     refinement until assignments stop changing, so that each centre is the
     mean of its members and every point is nearest its own centre.
 
-    Returns (assigned DataFrame with ``__cluster`` and ``__dist``, centres).
-    Each refinement round is one grouped mean and one projection.
+    Returns (assigned DataFrame with ``__cluster`` and ``__dist``, centres); raises
+    an error if assignments still change after ``refine_rounds``. Each refinement round is one grouped mean and one projection.
     """
     vec = F.array(*[qcol(c).cast("double") for c in features])
     base = df.withColumn("__v", vec)
@@ -314,36 +314,40 @@ def kmeans_fit(df: DataFrame, features: list[str], k: int, seed: int = 42, max_i
             break
         centres = new
         current = assign(base, centres)
+    else:
+        raise RuntimeError(f"k-means has not settled after {refine_rounds} rounds")
     dist = F.sqrt(F.element_at(F.array(*[sq_distance(F.col("__v"), c) for c in centres]),
                                F.col("__cluster") + 1))
     return current.withColumn("__dist", dist), centres
 
 
 def silhouette(points: DataFrame, id_col: str, features: list[str], cluster: str,
-               max_anchors: int = 20_000, seed: int = 42, chunk: int = 256) -> DataFrame:
-    """Euclidean silhouette per point, exact when there are at most
-    ``max_anchors`` points, else over a seeded hash sample of anchors scored
-    against all points.
-
-    The anchor set is bounded by ``max_anchors`` rows, so it is broadcast;
-    every task streams its points against the anchors with NumPy, folding
-    distances into per-(anchor, cluster) sums, so no pair of points is ever
-    materialised as a row. Returns (id, cluster, s).
+               block: int = 20_000, chunk: int = 256) -> DataFrame:
+    """Exact Euclidean silhouette of every point: (id, cluster, s).
+
+    Points are dealt by a hash into blocks of about ``block`` anchors, and each
+    block is scored against all points in turn. A point alone in its cluster, and
+    one that coincides with its own and another cluster, has 0.
     """
-    spark = points.sparkSession
     vec = F.array(*[qcol(c).cast("double") for c in features])
     pts = points.select(qcol(id_col).alias("id"), qcol(cluster).alias("cl"), vec.alias("v"))
-    n = pts.count()
-    if n > max_anchors:
-        frac = max_anchors / n
-        h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}_"), F.col("id").cast("string"))), 1, 8), 16, 10)
-        anchors_df = pts.filter(h.cast("double") / F.lit(4294967296.0) < F.lit(frac))
-    else:
-        anchors_df = pts
+    n_blocks = max(1, -(-pts.count() // block))
+    own = F.pmod(F.xxhash64("id"), F.lit(n_blocks))
+    return reduce(DataFrame.unionByName, [_block_silhouette(pts, pts.filter(own == b), chunk) for b in range(n_blocks)])
+
+
+def _block_silhouette(pts: DataFrame, anchors_df: DataFrame, chunk: int) -> DataFrame:
+    """Silhouettes of a bounded block of anchors among all points (id, cl, v).
+
+    The block is broadcast; every task streams its points against it with NumPy,
+    folding distances into per-(anchor, cluster) sums, so no pair of points is ever
+    materialised as a row.
+    """
+    spark = pts.sparkSession
     anchors = anchors_df.collect()
     a_ids = [r["id"] for r in anchors]
     a_cl = [r["cl"] for r in anchors]
-    a_v = np.array([r["v"] for r in anchors], dtype=float)
+    a_v = np.array([r["v"] for r in anchors], dtype=float).reshape(len(anchors), -1)
     bc = spark.sparkContext.broadcast((a_v, a_cl))
 
     def fold(batches):
@@ -367,7 +371,7 @@ def silhouette(points: DataFrame, id_col: str, features: list[str], cluster: str
             rows.append(pd.DataFrame({"a": np.arange(len(av)), "cl": c, "s": s, "n": counts[c]}))
         yield pd.concat(rows) if rows else pd.DataFrame({"a": [], "cl": [], "s": [], "n": []})
 
-    cl_type = points.schema[cluster].dataType.simpleString()
+    cl_type = pts.schema["cl"].dataType.simpleString()
     ship_to_executors(spark)
     partial = pts.mapInPandas(fold, f"a int, cl {cl_type}, s double, n long")
     sums = partial.groupBy("a", "cl").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
@@ -379,8 +383,8 @@ def silhouette(points: DataFrame, id_col: str, features: list[str], cluster: str
         F.max(F.when(F.col("cl") == F.col("own"), F.col("s"))).alias("own_s"),
         F.min(F.when(F.col("cl") != F.col("own"), F.col("s") / F.col("n"))).alias("b"))
     a = F.col("own_s") / (F.col("own_n") - 1)
-    s = F.when(F.col("own_n") <= 1, F.lit(0.0)).when(F.col("b").isNull(), F.lit(0.0)).otherwise(
+    s = F.when(F.col("own_n") <= 1, F.lit(0.0)).when(F.col("b").isNull() | (F.greatest(a, F.col("b")) == 0), F.lit(0.0)).otherwise(
         (F.col("b") - a) / F.greatest(a, F.col("b")))
     ids = spark.createDataFrame(list(zip(range(len(a_ids)), a_ids, a_cl)),
-                                f"a int, id {points.schema[id_col].dataType.simpleString()}, cl {cl_type}")
+                                f"a int, id {pts.schema["id"].dataType.simpleString()}, cl {cl_type}")
     return per.join(ids, "a").select(F.col("id"), F.col("cl").alias("cluster"), s.alias("s"))

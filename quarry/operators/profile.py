@@ -272,7 +272,7 @@ def density_by_group(df: DataFrame, cols: list[str], by: str, points: int = 101)
                            F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"))
     x = F.col("gmin") + F.col("grid_index") * F.col("step")
     sums = kernel.groupBy("column_name", by, "grid_index").agg(
-        F.sum(F.col("w") * F.exp(-F.pow(x - F.col("value"), 2) / (2 * F.pow(F.col("h"), 2)))).alias("k"))
+        F.sum(F.when(F.col("h") > 0, F.col("w") * F.exp(-F.pow(x - F.col("value"), 2) / (2 * F.pow(F.col("h"), 2))))).alias("k"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     return (grid.join(sums, ["column_name", by, "grid_index"], "left")
             .select("column_name", F.col(by).alias("label"), "grid_index", "x",

@@ -207,7 +207,7 @@ def call_model_isolated(df: DataFrame, key: str, text: str, model: Callable[[str
                     errors.append(None)
                 except Exception as exc:
                     answers.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+                    errors.append(str(exc))
             yield pd.DataFrame({key: b[key], out: answers, "error": errors})
 
     ship_to_executors(df.sparkSession)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.codes import map_code_ranges, not_exactly, threshold
 from quarry.operators import metrics, profile
-from quarry.operators.clean import columns_of_kind, null_column_names, one_row_per_key, rows_with_nulls
+from quarry.operators.clean import columns_of_kind, null_column_names, rows_with_nulls
 from quarry.sources.tables import read_table
 
 MEASURES = ["time_in_hospital", "num_lab_procedures", "num_procedures", "num_medications",
@@ -33,9 +33,11 @@ def readmission_label(col: str = LABEL_SOURCE) -> F.Column:
     return not_exactly(F.col(col), "No")
 
 
-def one_per_encounter(df: DataFrame) -> DataFrame:
-    """Rows with the same encounter_id are copies: keep one."""
-    return one_row_per_key(df, ["encounter_id"])
+def one_per_encounter(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows with the same encounter_id are copies: keep one, with some columns or all.
+
+    Only the columns named are read."""
+    return df.select("encounter_id", *columns).distinct() if columns else df.distinct()
 
 
 def encounter_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,7 @@ def diagnosis_code_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def standin_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """label, score = v / (1 + v) with v = inpatient + emergency visits (null
     as 0), and predicted = score > 0.5; one row per encounter."""
-    df = one_per_encounter(encounters(spark, data_dir))
+    df = one_per_encounter(encounters(spark, data_dir), "number_inpatient", "number_emergency", LABEL_SOURCE)
     v = F.coalesce(F.col("number_inpatient"), F.lit(0)) + F.coalesce(F.col("number_emergency"), F.lit(0))
     score = v.cast("double") / (F.lit(1.0) + v.cast("double"))
     return df.select("encounter_id", readmission_label().alias("label"), score.alias("score")).withColumn(

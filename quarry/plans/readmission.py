@@ -214,7 +214,7 @@ def readmission_inpatient_trend(spark: SparkSession, data_dir: str) -> DataFrame
     """
     from pyspark.ml.regression import GeneralizedLinearRegression
 
-    enc = one_per_encounter(encounters(spark, data_dir)).filter(F.col("number_inpatient").isNotNull())
+    enc = one_per_encounter(encounters(spark, data_dir), "number_inpatient", "readmitted").filter(F.col("number_inpatient").isNotNull())
     counts = enc.groupBy(F.col("number_inpatient").cast("double").alias("x"),
                          readmission_label().cast("double").alias("y")).agg(
         F.count(F.lit(1)).cast("double").alias("w"))

@@ -21,6 +21,7 @@ import re
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,22 +72,23 @@ def questions(spark, data_dir):
 
 
 class AppendOnlyStore:
-    """A given table plus rows this job appended under ``path``."""
+    """A given table plus the rows that this and earlier runs appended under ``path``."""
 
     def __init__(self, spark: SparkSession, base: DataFrame, path: str):
         self.spark = spark
         self.base = base
         self.path = path
-        self.appended = False
 
     def read(self) -> DataFrame:
-        if not self.appended:
+        try:
+            return self.base.unionByName(self.spark.read.schema(self.base.schema).parquet(self.path))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.base
-        return self.base.unionByName(self.spark.read.schema(self.base.schema).parquet(self.path))
 
     def append(self, df: DataFrame) -> None:
         df.select(*self.base.columns).write.mode("append").parquet(self.path)
-        self.appended = True
 
 
 def fill_transcripts(spark: SparkSession, store: AppendOnlyStore, media: DataFrame,
@@ -150,9 +152,11 @@ def transcript_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transcript_fill(spark: SparkSession, data_dir: str,
-                    transcriber: Callable[[bytes], str] = no_speech_model) -> DataFrame:
+                    transcriber: Callable[[bytes], str] = no_speech_model,
+                    store_path: str | None = None) -> DataFrame:
+    """Transcripts of all entities. With a ``store_path``, later runs find what this one transcribes."""
     store = AppendOnlyStore(spark, transcripts(spark, data_dir).select("entity_id", "text", "stored_at"),
-                            new_run_dir(spark, "transcripts"))
+                            store_path or new_run_dir(spark, "transcripts"))
     return fill_transcripts(spark, store, recordings(spark, data_dir), transcriber)
 
 
@@ -169,8 +173,10 @@ def question_embedding(spark: SparkSession, data_dir: str,
     return embed_text(q.unionByName(c), "text", encoder)
 
 
-def chunk_vector_refresh(spark: SparkSession, data_dir: str, encoder: Callable | None = None) -> DataFrame:
-    store = AppendOnlyStore(spark, chunk_vectors(spark, data_dir), new_run_dir(spark, "vectors"))
+def chunk_vector_refresh(spark: SparkSession, data_dir: str, encoder: Callable | None = None,
+                         store_path: str | None = None) -> DataFrame:
+    """Vectors of all entities with text. With a ``store_path``, later runs find what this one builds."""
+    store = AppendOnlyStore(spark, chunk_vectors(spark, data_dir), store_path or new_run_dir(spark, "vectors"))
     return refresh_vectors(spark, store, transcripts(spark, data_dir), encoder or hashed_bag_of_words(EMBED_DIM))
 
 
@@ -232,10 +238,11 @@ def answer_questions(spark: SparkSession, data_dir: str,
 
     missing_vec = embed_text(qs.filter(F.col("embedding").isNull()).drop("embedding"), "query", encoder)
     q_vec = qs.filter(F.col("embedding").isNotNull()).unionByName(missing_vec.select(*qs.columns))
-    nearest = nearest_chunks(q_vec, vectors, 1)
-    answers = generate_answers(spark, prompts_for(qs, nearest), generate, f"{root}/answers")
-
     known = texts.select("entity_id").unionByName(rec.select("entity_id")).distinct().withColumn("__known", F.lit(True))
+    # Only questions about known entities reach the search and the model.
+    nearest_chunks(q_vec.join(known, "entity_id", "left_semi"), vectors, 1).write.parquet(f"{root}/nearest")
+    nearest = spark.read.parquet(f"{root}/nearest")
+    answers = generate_answers(spark, prompts_for(qs, nearest), generate, f"{root}/model_calls")
     out = (qs.select("query_id", "entity_id").join(known, "entity_id", "left")
            .join(nearest.select("query_id", "chunk_id"), "query_id", "left")
            .join(answers, "query_id", "left"))
@@ -243,6 +250,7 @@ def answer_questions(spark: SparkSession, data_dir: str,
               .when(F.col("chunk_id").isNull(), F.lit("no_context"))
               .when(F.col("error").isNotNull(), F.lit("error")).otherwise(F.lit("ok")))
     out = out.withColumn("status", status)
-    return out.select("query_id", "entity_id", "status", "chunk_id",
-                      F.when(F.col("status") == "ok", F.col("answer")).alias("answer"),
-                      F.when(F.col("status") == "error", F.col("error")).alias("error"))
+    out.select("query_id", "entity_id", "status", "chunk_id",
+               F.when(F.col("status") == "ok", F.col("answer")).alias("answer"),
+               F.when(F.col("status") == "error", F.col("error")).alias("error")).write.parquet(f"{root}/answers")
+    return spark.read.parquet(f"{root}/answers")

@@ -53,9 +53,11 @@ TIER_DESCRIPTIONS = {
 }
 
 
-def prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prescription events, one row per rx_id (resent rows are identical copies)."""
-    return one_row_per_key(read_table(spark, data_dir, "prescriptions"), ["rx_id"])
+def prescriptions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Prescription events, one row per rx_id (resent rows are identical copies),
+    with some columns or all. Only the columns named are read."""
+    events = read_table(spark, data_dir, "prescriptions")
+    return (events.select("rx_id", *columns) if columns else events).distinct()
 
 
 def profile_load(doctors: DataFrame) -> DataFrame:
@@ -164,8 +166,7 @@ class TargetingRun:
 
     @cached_property
     def split(self) -> DataFrame:
-        return self.rollup.select("doctor_id", hash_split(SPLIT_SEED, F.col("doctor_id"), TEST_FRACTION)
-                                  .alias("split"))
+        return split_doctors(self.rollup)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -257,8 +258,13 @@ def doctor_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return TargetingRun(spark, data_dir).scores
 
 
+def split_doctors(doctors: DataFrame) -> DataFrame:
+    return doctors.select("doctor_id", hash_split(SPLIT_SEED, F.col("doctor_id"), TEST_FRACTION).alias("split"))
+
+
 def doctor_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TargetingRun(spark, data_dir).split
+    """Only the ids are read: the split needs nothing else."""
+    return split_doctors(read_table(spark, data_dir, "prescriptions").select("doctor_id").distinct())
 
 
 def doctor_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +275,8 @@ def doctor_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prescribing_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    rx = prescriptions(spark, data_dir).withColumn("__y", encode_binary(F.col("prescribed")))
+    rx = prescriptions(spark, data_dir, "marketing_push", "specialty_x", "prescribed").withColumn(
+        "__y", encode_binary(F.col("prescribed")))
     return profile.rate_by_group(rx, ["marketing_push", "specialty_x"], "__y")
 
 

@@ -3,8 +3,7 @@
 Jobs that write intermediate or published tables put them under a shared
 folder taken from the session: ``quarry.warehouse.dir`` when set, otherwise
 ``spark.checkpoint.dir`` (the folder a cluster names for lineage cuts and
-job state). Only a local-mode session without either setting gets a scratch
-folder of its own; on a cluster a missing setting is an error.
+job state), otherwise Spark's own warehouse folder.
 """
 
 from __future__ import annotations
@@ -41,18 +40,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session: its own scratch folder is shared by every
-        # task, so one is made for it and remembered in the session.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="quarry-")
-        spark.conf.set(WAREHOUSE_CONF, root)
-    if not root:
-        raise RuntimeError(
-            "No shared folder configured: set quarry.warehouse.dir or spark.checkpoint.dir"
-        )
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -36,13 +36,13 @@ def use_disk_state(spark: SparkSession) -> None:
 
 
 def landing_stream(spark: SparkSession, folder: str, pattern: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files in ``folder`` whose names match ``pattern``;
-    the schema is taken from the files already there."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the Parquet files, or folders of part files, in ``folder`` whose names
+    match ``pattern``; the schema is taken from what is already there."""
+    path = f"{folder.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -146,31 +146,22 @@ def stage_feed_files(spark: SparkSession, folder: str, pattern: str, warehouse_r
                      on_batch: Callable | None = None) -> StreamingQuery:
     """Load catalogue extract files as they land into the stage tables.
 
-    Each micro-batch's (platform, extract) batches are loaded in extract
-    order with the batch stage-load rules (rejects written per batch, a
-    platform's table replaced only by a validated batch). Applied batches
-    are recorded in a log table; a batch recorded under another micro-batch
-    id is never applied again.
+    A batch (platform, extract) can arrive in several files, and extracts out of order.
+    All landed rows are kept, and a platform that gets new ones is staged again from
+    all of its extracts, in their order, with the rules of the batch stage load. So its
+    table is always that of its newest valid extract, also when a micro-batch is replayed.
     """
     w = cat.CatalogWarehouse(spark, warehouse_root)
-    log_path = f"{w.root}/_applied_batches"
+    landed = f"{w.root}/_landed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, landed, batch_id)
+        everything = spark.read.schema(batch.schema).parquet(landed)
+        rows = everything.join(batch.select("platform").distinct(), "platform", "left_semi").persist()
         try:
-            applied = spark.read.parquet(log_path).filter(F.col("batch_id") != batch_id).select(
-                "platform", "extract_no")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            applied = None
-        rows = batch if applied is None else batch.join(applied, ["platform", "extract_no"], "left_anti")
-        rows = rows.persist()
-        try:
-            extracts = [r[0] for r in rows.select("extract_no").distinct().orderBy("extract_no").collect()]
             load_ts = cat.wh.run_instant()
-            for extract_no in extracts:
+            for extract_no in sorted(r[0] for r in rows.select("extract_no").distinct().collect()):
                 w.load_stage_extract(rows, extract_no, load_ts)
-            write_batch_partition(rows.select("platform", "extract_no").distinct(), log_path, batch_id)
         finally:
             rows.unpersist()
         if on_batch is not None:
