@@ -32,8 +32,9 @@ WINDOW, ANCHOR = 50, 20
 PIECE = 50
 #: Symbols in a shard, whose places take 20 bits, and in the shards that are merged at once.
 SHARD, MERGED = 1 << 19, 1 << 21
-#: An anchor in more blocks than this is too common for one task; its windows are dealt one by one.
-COMMON = 64
+#: An anchor in more blocks than this is too common for one task; its windows are dealt one by one,
+#: which moves up to 20 times the text around it.
+COMMON = 4096
 BLOCK = 8 << 20
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)]
 
