@@ -31,7 +31,7 @@ WINDOW, ANCHOR = 50, 20
 #: Windows in a piece of text; its first and its last window then cover all of it.
 PIECE = 50
 #: Symbols in a shard, whose places take 20 bits, and in the shards that are merged at once.
-SHARD, MERGED = 1 << 19, 1 << 21
+SHARD, MERGED = 1 << 18, 1 << 20
 #: An anchor in more blocks than this is too common for one task; its windows are dealt one by one,
 #: which moves up to 20 times the text around it.
 COMMON = 4096
@@ -57,8 +57,22 @@ def piece_hash(words: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.nda
     return mix(window_hash(words, start) * _ODD[4] + window_hash(words, start + size - 1) + size.astype(np.uint64))
 
 
-def anchor_runs(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with the same anchor: first window, number of windows, anchor."""
+def anchor_runs(data: np.ndarray, off: np.ndarray, at_once: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with the same anchor: first window, number of windows, anchor.
+
+    Hashes take many times a text's memory, so about ``at_once`` bytes have them at a time.
+    """
+    found, row = [], 0
+    while row < len(off) - 1:
+        to = max(row + 1, int(np.searchsorted(off, off[row] + at_once, "right")) - 1)
+        start, size, anchor = text_runs(data[off[row]:off[to]], off[row:to + 1] - off[row])
+        found.append((start + off[row], size, anchor))
+        row = to
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else text_runs(data, off)
+
+
+def text_runs(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of a few texts."""
     none = np.zeros(0, np.int64)
     if len(data) < WINDOW:
         return none, none, np.zeros(0, np.uint64)
@@ -94,6 +108,10 @@ def joined(batches: list[pa.RecordBatch], name: str, kind: type) -> tuple[np.nda
     return np.concatenate(parts or [np.zeros(0, kind)]), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
 
 
+def squeeze(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
+
+
 def batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns))
 
@@ -109,7 +127,7 @@ def pack(docs: DataFrame) -> DataFrame:
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.select(others).schema) as stream:
                 stream.write_batch(rows.select(others))
-            yield batch(ids=[ids.tobytes()], off=[off.tobytes()], data=[pa.compress(data.tobytes(), "zstd", asbytes=True)], others=[sink.getvalue().to_pybytes()])
+            yield batch(ids=[ids.tobytes()], off=[off.tobytes()], data=[squeeze(data.tobytes())], others=[sink.getvalue().to_pybytes()])
 
     packed = map_arrow(docs, run, "ids binary, off binary, data binary, others binary")
     return stored(packed.select(F.monotonically_increasing_id().alias("block"), "*"))
@@ -211,7 +229,7 @@ def deal_pieces(packed: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
                 cuts = np.concatenate([[0], np.cumsum(length)])[np.searchsorted(part[order], np.arange(parts + 1))]
                 bodies = data[place]
                 yield batch(part=used.astype(np.int32), block=np.full(len(used), row["block"]), **dict(zip(("start", "size", "doc", "anchor"), columns, strict=True)),
-                            text=[pa.compress(bodies[cuts[p]:cuts[p + 1]].tobytes(), "zstd", asbytes=True) for p in used])
+                            text=[squeeze(bodies[cuts[p]:cuts[p + 1]].tobytes()) for p in used])
 
     return map_arrow(packed.join(lists, "block", "left"), run, "part int, block long, start binary, size binary, doc binary, anchor binary, text binary").repartition(parts, "part")
 
