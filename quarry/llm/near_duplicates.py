@@ -167,7 +167,9 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     classes = stored(seen.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")).filter("id is not null"))
     bands = classes.select("id", F.explode("bands").alias("band"))
     near = bands.join(bands.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("_n")).filter("_n > 1"), "band").select(F.col("id").alias("a"), "b")
-    clusters = components(near)
+    # A set in many bands is tied to one partner only, and its partners to each other.
+    star = near.groupBy("a").agg(F.min("b").alias("one"), F.collect_set("b").alias("all"))
+    clusters = components(star.select("a", F.col("one").alias("b")).union(star.select(F.explode("all"), "one").distinct()))
 
     # Groups of a cluster: numbered by a hash, as many as its size needs, with its first sets in each.
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("_parts"))
