@@ -38,7 +38,8 @@ def use_disk_state(spark: SparkSession) -> None:
 def landing_stream(spark: SparkSession, folder: str, pattern: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files, or folders of part files, in ``folder`` whose names
     match ``pattern``; the schema is taken from what is already there."""
-    path = f"{folder.rstrip('/')}/{pattern}"
+    # In braces the path is a pattern, which may match single files as well as folders.
+    path = f"{folder.rstrip('/')}/{{{pattern}}}"
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
