@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarry.session import new_run_dir, ship_to_executors
 
-BLOCK_BYTES, BATCH_BYTES = 4 << 20, 16 << 20
+BLOCK_BYTES, BATCH_BYTES = 2 << 20, 8 << 20
 #: White space that parts words: space, tab, line feed, vertical tab, form feed, return.
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
