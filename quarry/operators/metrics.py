@@ -3,9 +3,8 @@
 Curves and the exact AUC need, for every distinct score t, the number of
 positive and negative rows scoring at or above t. A single unpartitioned
 window would pull every distinct score into one task, so
-:func:`score_tail_counts` buckets scores by value, takes per-bucket totals
-(a table of at most ``buckets`` rows) and adds each bucket's offset to a
-running sum computed within the bucket.
+:func:`score_tail_counts` cuts the scores into ranges, takes a total for each
+and adds each range's offset to a running sum computed within the range.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.clean import qcol
+from quarry.operators.ranges import range_parts
 
 
 def _ratio(num, den):
@@ -85,15 +85,13 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
     return c.select(F.explode(rows).alias("s")).select("s.*")
 
 
-def score_tail_counts(df: DataFrame, label: str, score: str, group: list[str] | None = None,
-                      buckets: int = 1024) -> DataFrame:
+def score_tail_counts(df: DataFrame, label: str, score: str, group: list[str] | None = None) -> DataFrame:
     """Per (group, distinct score t): pos/neg at t and pos/neg scoring >= t,
     plus the group's totals P and N.
 
-    The distinct scores are bucketed by value between the group's min and max;
-    bucket totals (<= ``buckets`` rows per group) give each bucket's offset,
-    and a window within the bucket gives the running part. No task holds all
-    distinct scores.
+    The distinct scores are cut into ranges of about equal size, however they
+    are spread; range totals give each range's offset, and a window within the
+    range gives the running part. No task holds all distinct scores.
     """
     group = group or []
     gcols = [qcol(g) for g in group]
@@ -101,23 +99,14 @@ def score_tail_counts(df: DataFrame, label: str, score: str, group: list[str] |
            .groupBy(*gcols, qcol(score).cast("double").alias("t"))
            .agg(F.count_if(qcol(label) == 1).cast("bigint").alias("pos"),
                 F.count_if(qcol(label) == 0).cast("bigint").alias("neg")))
-    stats = [F.min("t").alias("lo"), F.max("t").alias("hi"), F.sum("pos").alias("P"), F.sum("neg").alias("N")]
-    if group:
-        per = per.join(per.groupBy(*gcols).agg(*stats), group)
-    else:
-        # Four numbers: carried as literals rather than joined on a constant.
-        b = per.agg(*stats).first()
-        per = per.withColumns({"lo": F.lit(b["lo"]).cast("double"), "hi": F.lit(b["hi"]).cast("double"),
-                               "P": F.lit(b["P"]).cast("bigint"), "N": F.lit(b["N"]).cast("bigint")})
-    span = F.col("hi") - F.col("lo")
-    bucket = F.when(span > 0, F.least(F.lit(buckets - 1),
-                                      F.floor((F.col("t") - F.col("lo")) / span * buckets))).otherwise(0)
-    per = per.withColumn("b", bucket.cast("int"))
+    per = range_parts(per, [*group, "t"], "b")
     totals = per.groupBy(*gcols, "b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
-    # At most ``buckets`` rows per group reach this window.
-    above = Window.partitionBy(*gcols).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range of a group reaches these windows.
+    whole = Window.partitionBy(*gcols)
+    above = whole.orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*gcols, "b", F.coalesce(F.sum("bp").over(above), F.lit(0)).alias("op"),
-                            F.coalesce(F.sum("bn").over(above), F.lit(0)).alias("on"))
+                            F.coalesce(F.sum("bn").over(above), F.lit(0)).alias("on"),
+                            F.sum("bp").over(whole).alias("P"), F.sum("bn").over(whole).alias("N"))
     within = Window.partitionBy(*gcols, "b").orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, 0)
     return (per.join(offsets, group + ["b"])
             .select(*gcols, "t", "pos", "neg", F.col("P"), F.col("N"),

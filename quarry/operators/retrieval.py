@@ -146,23 +146,27 @@ def knn_l2(queries: DataFrame, vectors: DataFrame, k: int, by: str, query_id: st
 
     Candidates must have a non-null vector of the query's length. Ties go to
     the smaller item id. Items of each ``by`` value (integer ids, unique per
-    ``by``) are packed into blocks of at most ``block`` (id, vector) pairs; each query meets its blocks through
-    an equi-join, keeps its k best per block with array functions, and the
-    per-block winners are ranked once more. Rows grow with queries x blocks,
-    never with query x item pairs, and no block exceeds ``block`` items even
-    for a hot key. Returns (query_id, by, rank, item_id, distance).
+    ``by``) are packed into blocks of at most ``block`` (id, vector) pairs. Each
+    query is dealt to the blocks of its ``by`` value and meets each through an
+    equi-join on (by, block), so the blocks of a hot key spread over the tasks.
+    It keeps its k best per block with array functions, and the per-block winners
+    are ranked once more. Rows grow with queries x blocks, never with query x item
+    pairs. Returns (query_id, by, rank, item_id, distance).
     """
     items = (vectors.filter(qcol(v_vec).isNotNull())
              .select(qcol(by).alias("__by"), qcol(item_id).alias("__id"), qcol(v_vec).alias("__v"))
              .dropDuplicates(["__by", "__id"]))
     # Item ids are integers numbered per key, so integer division bounds each
     # block without ranking the items of a key in one task.
-    blocks = (items.withColumn("__blk", F.floor(F.col("__id") / F.lit(block)))
-              .groupBy("__by", "__blk")
+    number = F.floor(F.col("__id") / F.lit(block))
+    blocks = (items.withColumn("__blk", number).groupBy("__by", "__blk")
               .agg(F.collect_list(F.struct("__id", "__v")).alias("__items")))
+    # Block numbers only, one for each ``block`` items.
+    numbers = (vectors.filter(qcol(v_vec).isNotNull()).select(qcol(by).alias("__by"), qcol(item_id).alias("__id"))
+               .groupBy("__by").agg(F.collect_set(number).alias("__blks")))
     qs = queries.filter(qcol(q_vec).isNotNull()).select(
         qcol(query_id).alias("__q"), qcol(by).alias("__by"), qcol(q_vec).alias("__qv"))
-    joined = qs.join(blocks, "__by")
+    joined = qs.join(numbers, "__by").withColumn("__blk", F.explode("__blks")).drop("__blks").join(blocks, ["__by", "__blk"])
     cands = F.filter(F.transform(F.col("__items"), lambda it: F.struct(
         F.when(F.size(it["__v"]) == F.size(F.col("__qv")), sq_l2(F.col("__qv"), it["__v"])).alias("d"),
         it["__id"].alias("id"))), lambda c: c["d"].isNotNull())

@@ -9,7 +9,7 @@ tables and applies type 1 (replace) or type 2 (history) loading.
 
 Spec keys (JSON)::
 
-    {"run_layer": "stage", "source_type": "csv" | "json", "input_file": ...,
+    {"run_layer": "stage", "source_type": "csv" | "json" | "jsonl", "input_file": ...,
      "schema_path": ..., "unique_keys": [...], "surrogate_key": ...,
      "target_path": ..., "null_output_file": ..., "date_format": "yyyy-M-d"}
 
@@ -68,7 +68,7 @@ def parse_spec(spec: dict) -> StageSpec | FactSpec:
     layer = spec.get("run_layer")
     body = {k: v for k, v in spec.items() if k != "run_layer"}
     if layer == "stage":
-        if body.get("source_type", "csv") not in ("csv", "json"):
+        if body.get("source_type", "csv") not in ("csv", "json", "jsonl"):
             raise ValueError(f"unknown source type {body.get('source_type')!r}")
         return StageSpec(**body)
     if layer == "processed":
@@ -85,7 +85,7 @@ def run_stage(spark: SparkSession, spec: StageSpec, as_of: dt.datetime | None =
     if spec.source_type == "csv":
         rows = scan_csv_typed(spark, spec.input_file, schema, spec.date_format or "yyyy-M-d")
     else:
-        rows = scan_json_typed(spark, spec.input_file, schema, spec.date_format or "d/M/yy")
+        rows = scan_json_typed(spark, spec.input_file, schema, spec.date_format or "d/M/yy", lines=spec.source_type == "jsonl")
     rows = rows.dropDuplicates()
     kept, rejected = quarantine_null_keys(rows, spec.unique_keys)
     if spec.unique_keys:

@@ -23,6 +23,7 @@ from quarry.operators.features import (anova_f_scores, fit_categories, fit_pca,
                                        indicator_name, one_hot_exprs, to_long)
 from quarry.operators.models import (fit_gbt, fit_weighted_logistic, gbt_probability, kmeans_fit,
                                      logistic_probability, silhouette)
+from quarry.operators.ranges import exact_median
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
@@ -116,8 +117,7 @@ def doctor_rollup_of(rx: DataFrame) -> DataFrame:
 
 def label_doctors(rollup: DataFrame) -> DataFrame:
     """prescribed_binary = 1 when the rate is strictly above the median rate."""
-    median = rollup.agg(F.percentile("prescribed_rate", 0.5).alias("m")).first()["m"]
-    m = F.lit(median).cast("double")
+    m = F.lit(exact_median(rollup, "prescribed_rate")).cast("double")
     return rollup.select("doctor_id", "prescribed_rate", m.alias("median_rate"),
                          F.when(F.col("prescribed_rate") > m, 1).otherwise(0).alias("prescribed_binary"))
 
@@ -246,7 +246,7 @@ def doctor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prescriber_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_doctors(doctor_rollup(spark, data_dir))
+    return TargetingRun(spark, data_dir).labels
 
 
 def doctor_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,8 +281,8 @@ def prescribing_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prescriber_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    rollup = doctor_rollup(spark, data_dir)
-    labelled = rollup.join(label_doctors(rollup).select("doctor_id", "prescribed_binary"), "doctor_id")
+    run = TargetingRun(spark, data_dir)
+    labelled = run.rollup.join(run.labels.select("doctor_id", "prescribed_binary"), "doctor_id")
     out = profile.crosstab_counts(labelled, CATEGORICAL_FEATURES, "prescribed_binary")
     return out.select(F.col("column_name").alias("attribute"), "value",
                       F.col("label").alias("prescribed_binary"), F.col("rows").alias("doctors"))

@@ -85,20 +85,22 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_json_typed(spark: SparkSession, path: str, schema: T.StructType,
-                    date_format: str = "d/M/yy") -> DataFrame:
+                    date_format: str = "d/M/yy", lines: bool = False) -> DataFrame:
     """Read JSON records with declared types; dates parse with ``date_format``.
 
+    A file holds an array of records, or with ``lines`` one record on each line;
+    only the latter can be split between tasks.
     Values are read as text and cast by name, so nulls stay null (they never
     become the text 'None'), and a literal text 'None' stays text.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(text_schema).option("multiLine", True).json(path)
+    raw = spark.read.schema(text_schema).option("multiLine", not lines).json(path)
     return cast_to_schema(raw, schema, date_format)
 
 
-def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON file of records (an array or one object per line) as a table."""
-    return spark.read.option("multiLine", True).json(path)
+def scan_json_inferred(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+    """Read JSON files as a table: an array of records each, or with ``lines`` one record on each line."""
+    return spark.read.option("multiLine", not lines).json(path)
 
 
 def scan_keyed_files(spark: SparkSession, path: str, suffix: str,

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from quarry.operators import metrics, profile
+from quarry.operators.ranges import exact_median, range_parts
 
 
 def brute_auc(rows):
@@ -18,12 +19,22 @@ def brute_auc(rows):
     return total / (len(pos) * len(neg))
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 1024])
-def test_auc_and_curves_match_brute_force(spark, buckets):
-    rnd = random.Random(buckets)
+@pytest.fixture(params=[1, 3, 16])
+def ranges(spark, request):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_auc_and_curves_match_brute_force(spark, ranges):
+    rnd = random.Random(ranges)
     rows = [(rnd.randint(0, 1), float(rnd.choice([0.1, 0.2, 0.25, 0.5, 0.9, 0.95, 1.0]))) for _ in range(200)]
+    rows.append((1, 1e9))  # far from all others
     df = spark.createDataFrame(rows, "y int, s double")
-    tails = {r["t"]: r for r in metrics.score_tail_counts(df, "y", "s", buckets=buckets).collect()}
+    tails = {r["t"]: r for r in metrics.score_tail_counts(df, "y", "s").collect()}
     for t, r in tails.items():
         assert r["tail_pos"] == sum(1 for y, s in rows if s >= t and y == 1)
         assert r["tail_neg"] == sum(1 for y, s in rows if s >= t and y == 0)
@@ -35,6 +46,20 @@ def test_auc_and_curves_match_brute_force(spark, buckets):
     assert (None, 1.0, 0.0) in [tuple(r) for r in pr]
 
 
+def test_one_outlying_score_leaves_the_ranges_even(spark, ranges):
+    rows = [(k % 2, k / 1000) for k in range(1000)] + [(1, 1e9)]
+    cut = range_parts(spark.createDataFrame(rows, "y int, s double"), ["s"]).groupBy("part").agg({"s": "max", "*": "count"}).orderBy("part").collect()
+    assert len(cut) == ranges and max(r["count(1)"] for r in cut) <= 2 * 1001 / ranges
+    assert [r["max(s)"] for r in cut] == sorted(r["max(s)"] for r in cut)
+
+
+@pytest.mark.parametrize("values", [[3.0], [1.0, 2.0], [5.0, 1.0, 1.0, None], [0.1] * 50 + [0.7] * 50, [k / 7 for k in range(101)], [None], []])
+def test_exact_median(spark, ranges, values):
+    got = exact_median(spark.createDataFrame([(v,) for v in values], "x double"), "x")
+    known = [v for v in values if v is not None]
+    assert got == (float(np.median(known)) if known else None)
+
+
 def test_ties_and_empty_denominators(spark):
     tied = spark.createDataFrame([(1, 0.3), (0, 0.3), (1, 0.3)], "y int, s double")
     assert metrics.roc_auc(tied, "y", "s").first()["auc"] == 0.5

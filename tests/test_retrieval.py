@@ -88,6 +88,14 @@ def test_knn_stays_within_the_entity(spark):
         assert len(mine) == len(expected) <= 8
 
 
+def test_knn_over_many_blocks_of_one_entity(spark):
+    vectors = spark.range(1000).selectExpr("'hot' AS e", "id * 3 AS c", "array(cast(id AS float)) AS embedding")
+    qs = spark.createDataFrame([(q, "hot", [q * 99.2]) for q in range(10)], "q int, e string, embedding array<float>")
+    got = rt.knn_l2(qs, vectors, 2, "e", "q", "c", block=64).collect()
+    nearest = {(q, rank + 1): 3 * c for q in range(10) for rank, c in enumerate(sorted(range(1000), key=lambda c: (abs(c - q * 99.2), c))[:2])}
+    assert {(r["q"], r["rank"]): r["c"] for r in got} == nearest and len(got) == 20
+
+
 def test_prompt_text_is_exact(spark):
     df = spark.createDataFrame([("CTX LINE", " What dose? ")], "c string, q string")
     got = df.select(rt.build_prompt(F.col("c"), F.col("q"))).first()[0]
