@@ -2,14 +2,17 @@
 
 A tokenizer trained on ordinary text needs few tokens for ordinary words. Runs
 of symbols, shouting, broken encodings and random strings need many, or fall
-back to single bytes, and repeated filler uses few different tokens. Bands for
-these figures, by language, decide what is rejected, beside plain rules on
-length and repetition.
+back to single bytes, and repeated filler uses few different tokens. How well it
+fits ordinary text depends on the script, so each script has its own bands for
+these figures. They decide what is rejected, beside plain rules on length and
+repetition.
 """
 
 from __future__ import annotations
 
 import functools
+import re
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -33,25 +36,63 @@ class Band(NamedTuple):
     max_byte_share: float
     max_symbol_share: float
     min_entropy: float
+    #: For scripts that don't part words by spaces: how many signs a word has.
+    chars_per_word: float | None = None
 
 
-#: By language; None is for all others. Texts in scripts with thousands of signs need more tokens and bytes.
+#: Scripts of which a vocabulary has single signs, and those it mostly spells in bytes.
+SIGNS, BYTES = Band(0.6, 12.0, 0.4, 0.2, 3.0), Band(0.2, 12.0, 1.0, 0.2, 2.5)
+#: By the script that most of a text's signs belong to; None is for all others. Signs of no script count for the first.
 BANDS: dict[str | None, Band] = {
-    None: Band(1.0, 12.0, 0.3, 0.17, 3.0),
-    "ja": Band(0.4, 12.0, 0.6, 0.2, 3.0),
-    "ko": Band(0.4, 12.0, 0.6, 0.2, 3.0),
-    "zh": Band(0.4, 12.0, 0.6, 0.2, 3.0),
+    "LATIN": Band(1.0, 12.0, 0.3, 0.17, 3.0),
+    "CYRILLIC": Band(1.0, 12.0, 0.3, 0.17, 3.0),
+    **dict.fromkeys(("GREEK", "ARABIC", "HEBREW", "GEORGIAN", "ARMENIAN", "DEVANAGARI", "BENGALI", "TAMIL"), SIGNS),
+    "THAI": SIGNS._replace(chars_per_word=4.0),
+    "CJK": Band(0.4, 12.0, 0.6, 0.2, 3.0, chars_per_word=2.0),
+    "HANGUL": Band(0.4, 12.0, 0.6, 0.2, 3.0),
+    **dict.fromkeys(("LAO", "KHMER", "MYANMAR"), BYTES._replace(chars_per_word=5.0)),
+    # Each syllable ends with a point.
+    "TIBETAN": BYTES._replace(max_symbol_share=0.35, chars_per_word=5.0),
+    None: BYTES,
 }
+#: Letters are named after their script, but for these.
+NAMED = {"HIRAGANA": "CJK", "KATAKANA": "CJK", "BOPOMOFO": "CJK", "IDEOGRAPHIC": "CJK", "COMBINING": "", "MODIFIER": "", "VARIATION": ""}
+
+
+@functools.cache
+def script_table(scripts: tuple[str | None, ...]) -> np.ndarray:
+    """For each code point, which of the scripts it belongs to; 0 also for signs of no script."""
+    place = {name: k for k, name in enumerate(scripts)} | {"": 0}
+    out = np.zeros(0x110000, np.uint8)
+    for code in range(128, len(out)):
+        if unicodedata.category(chr(code))[0] in "LM":
+            # Wide, narrow and ornamental forms belong to the plain letter's script.
+            name = re.split("[ -]", unicodedata.name(unicodedata.normalize("NFKC", chr(code)).strip()[:1] or " ", ""))[0]
+            out[code] = place.get(NAMED.get(name, name), place.get(None, 0))
+    return out
+
+
+def main_script(data: np.ndarray, off: np.ndarray, scripts: tuple[str | None, ...]) -> np.ndarray:
+    """Which of the scripts most signs of each text belong to, white space aside."""
+    n = len(off) - 1
+    at = np.flatnonzero(data >= 0xC0)
+    lead, tail = data[at].astype(np.int64), [data[np.minimum(at + k, len(data) - 1)].astype(np.int64) & 0x3F for k in (1, 2, 3)]
+    code = np.select([lead < 0xE0, lead < 0xF0], [(lead & 0x1F) << 6 | tail[0], (lead & 0x0F) << 12 | tail[0] << 6 | tail[1]],
+                     (lead & 0x07) << 18 | tail[0] << 12 | tail[1] << 6 | tail[2])
+    row = np.searchsorted(off, at, "right") - 1
+    count = np.bincount(row * len(scripts) + script_table(scripts)[code], minlength=n * len(scripts)).reshape(n, len(scripts))
+    count[:, 0] += per_row(NOT_SPACE[data] & (data < 0x80), off)
+    return count.argmax(1)
 
 
 @functools.cache
 def piece_model(content: bytes) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray, np.ndarray]:
-    """The tokenizer and, for each of its ids, whether it is a single byte, and whether it has signs but no letter or digit."""
+    """The tokenizer and, for each of its ids, whether it is a single byte, and whether it has signs but no letter, vowel sign or digit."""
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     ids = range(model.get_piece_size())
     is_byte = np.array([model.is_byte(i) for i in ids])
     pieces = [model.id_to_piece(i).strip("\u2581") for i in ids]
-    return model, is_byte, np.array([p != "" and not any(map(str.isalnum, p)) for p in pieces]) & ~is_byte
+    return model, is_byte, np.array([p != "" and not any(c.isalnum() or unicodedata.category(c)[0] == "M" for c in p) for p in pieces]) & ~is_byte
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
@@ -117,16 +158,15 @@ def token_measures(model: sentencepiece.SentencePieceProcessor, is_byte: np.ndar
     return [n_tokens, *[np.bincount(row, k[which], n) for k in kinds], np.where(n_tokens > 0, entropy, 0.0)]
 
 
-def in_band(bands: dict[str | None, Band], lang: Column) -> Column:
-    """Whether a row's token measures lie in the band of its language."""
+def in_band(bands: dict[str | None, Band], script: Column) -> Column:
+    """Whether a row's token measures lie in the band of its script, given by its place in ``bands``."""
     def test(b: Band) -> Column:
         chars, share = F.col("chars_per_token"), F.col("byte_share")
         return chars.between(b.min_chars_per_token, b.max_chars_per_token) & (share <= b.max_byte_share) & (F.col("symbol_share") <= b.max_symbol_share) & (F.col("token_entropy") >= b.min_entropy)
 
-    fits = test(bands[None])
-    for name, band in bands.items():
-        if name is not None:
-            fits = F.when(lang == name, test(band)).otherwise(fits)
+    fits = F.lit(False)
+    for k, band in enumerate(bands.values()):
+        fits = F.when(script == k, test(band)).otherwise(fits)
     return fits
 
 
@@ -139,21 +179,26 @@ def judge_quality(docs: DataFrame, model_file: str, bands: dict[str | None, Band
     windows that occur again), chars_per_token, byte_share, symbol_share, token_entropy,
     base_failed (under ``min_words`` words, or a larger share of repeated words
     than allowed) and kept. Input columns of these names are replaced. A null text
-    is an empty one: it has no words and is not kept. Without a column ``lang``, or
-    where it is null, the band for all other languages holds.
+    is an empty one: it has no words and is not kept. In scripts without spaces
+    between words, a text's length tells whether it has enough of them.
     """
+    bands = bands or BANDS
+    scripts = tuple(bands)
+    sign_counts = np.array([b.chars_per_word or np.inf for b in bands.values()])
     with open(model_file, "rb") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def measure(texts: pa.Array) -> list[np.ndarray]:
         plain, words = text_measures(texts)
-        return plain + token_measures(*piece_model(content.value), *words, len(texts))
+        script = main_script(*flat(texts), scripts)
+        enough = np.maximum(plain[0], plain[1] / sign_counts[script]) >= min_words
+        return plain + token_measures(*piece_model(content.value), *words, len(texts)) + [script, enough]
 
     longs = [T.StructField(c, T.LongType()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     doubles = [T.StructField(c, T.DoubleType()) for c in ("_tokens", "_byte_tokens", "_symbol_tokens", "token_entropy")]
-    out = add_columns(docs, measure, longs + doubles, keep_text=keep_text)
+    judged = [T.StructField("_script", T.LongType()), T.StructField("_enough", T.BooleanType())]
+    out = add_columns(docs, measure, longs + doubles + judged, keep_text=keep_text)
     tokens = F.greatest(F.col("_tokens"), F.lit(1.0))
     out = out.withColumns({"chars_per_token": F.col("word_chars") / tokens, "byte_share": F.col("_byte_tokens") / tokens, "symbol_share": F.col("_symbol_tokens") / tokens,
-                           "base_failed": (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))})
-    fits = in_band(bands or BANDS, F.col("lang") if "lang" in out.columns else F.lit(None).cast("string"))
-    return out.withColumn("kept", ~F.col("base_failed") & fits).drop("_tokens", "_byte_tokens", "_symbol_tokens")
+                           "base_failed": ~F.col("_enough") | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))})
+    return out.withColumn("kept", ~F.col("base_failed") & in_band(bands, F.col("_script"))).drop("_tokens", "_byte_tokens", "_symbol_tokens", "_script", "_enough")
