@@ -68,11 +68,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the documents that resemble those labelled good and harmless, as many as are labelled good."""
+    """Draw the documents that resemble those labelled good and harmless, as many as are labelled so, and none with a toxic passage."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
-    share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    return resampling.resample(docs, (F.col("quality") == 1) & (F.col("toxic") == 0), share).select("doc_id", "log_ratio", "draw", "selected")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    share = labels.agg(F.avg(good.cast("double"))).first()[0]
+    return resampling.resample(docs, good, share, toxic=F.col("toxic") == 1, labels=labels).select("doc_id", "log_ratio", "draw", "selected")
 
 
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

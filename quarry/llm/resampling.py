@@ -4,6 +4,10 @@ Two generative models over hashed words and word pairs, one of target texts and
 one of all texts, give each document a log ratio: how much likelier it is as a
 target text. Adding Gumbel noise and keeping the top k draws k documents without
 replacement, in proportion to that ratio.
+
+A few toxic words vanish in the sum over a whole text. So a second ratio, of texts
+labelled toxic to harmless ones, judges each text by its strongest passage, and
+those above a limit take no part in the draw.
 """
 
 from __future__ import annotations
@@ -19,34 +23,71 @@ from pyspark.sql import types as T
 from quarry.llm.texts import NOT_SPACE, add_columns, blocks, flat, grams, hash_spans, map_arrow, spans, stored
 
 BUCKETS = 1 << 18
+#: Neighbouring words that are judged together for toxicity.
+PASSAGE = 10
+
 
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Two buckets, text and (first) word's number of each word and each pair of neighbouring words; A-Z reads as a-z.
 
-def features(texts: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and text of each word and each pair of neighbouring words; A-Z reads as a-z."""
+    The second bucket, from BUCKETS on, is independent of the first: few features share both.
+    """
     data, off = flat(texts)
     start, end = spans(NOT_SPACE[data], off)
     words = hash_spans(data, start, end, fold=True)
     row = np.searchsorted(off, start, "right") - 1
     pairs, at = grams(words, row, 2)
-    return (np.concatenate([words, pairs]) % np.uint64(buckets)).astype(np.int64), np.concatenate([row, row[at]])
+    h, size = np.concatenate([words, pairs]), np.uint64(BUCKETS)
+    return (h % size).astype(np.int64), (h // size % size + size).astype(np.int64), np.concatenate([row, row[at]]), np.concatenate([np.arange(len(words)), at])
+
 
+def bucket_counts(docs: DataFrame, target: Column, toxic: Column) -> np.ndarray:
+    """Feature counts of all texts and of the target texts, then how many harmless and how many toxic texts have each.
+
+    Their size is fixed, whatever the corpus has.
+    """
+    names = ["n", "n_target", "n_harmless", "n_toxic"]
 
-def bucket_counts(docs: DataFrame, target: Column) -> tuple[np.ndarray, np.ndarray]:
-    """Feature counts of all texts and of the target texts. Their size is fixed, whatever the corpus has."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, BUCKETS), np.int64)
+        sums = np.zeros((4, 2 * BUCKETS), np.int64)
         for block in blocks(batches):
-            bucket, row = features(block["text"])
-            sums[0] += np.bincount(bucket, minlength=BUCKETS)
-            sums[1] += np.bincount(bucket[block["target"].to_numpy(zero_copy_only=False)[row]], minlength=BUCKETS)
-        used = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0][used]), pa.array(sums[1][used])], names=["bucket", "n", "n_target"])
-
-    parts = map_arrow(docs.select("text", F.coalesce(target, F.lit(False)).alias("target")), count, "bucket long, n long, n_target long")
-    total = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("t")).toPandas()
-    out = np.zeros((2, BUCKETS), np.int64)
-    out[:, total["bucket"]] = total["n"], total["t"]
-    return out[0], out[1]
+            bucket, second, row, _ = features(block["text"])
+            sums[0] += np.bincount(bucket, minlength=2 * BUCKETS)
+            sums[1] += np.bincount(bucket[block["target"].to_numpy(zero_copy_only=False)[row]], minlength=2 * BUCKETS)
+            label = block["toxic"].fill_null(-1).to_numpy()
+            for k in (0, 1):
+                some = label[row] == k
+                for b in (bucket, second):
+                    sums[2 + k] += np.bincount(np.unique(row[some] * 2 * BUCKETS + b[some]) % (2 * BUCKETS), minlength=2 * BUCKETS)
+        used = np.flatnonzero(sums.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(x[used]) for x in sums]], names=["bucket", *names])
+
+    flagged = docs.select("text", F.coalesce(target, F.lit(False)).alias("target"), toxic.cast("int").alias("toxic"))
+    parts = map_arrow(flagged, count, "bucket long, " + ", ".join(f"{c} long" for c in names))
+    total = parts.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
+    out = np.zeros((4, 2 * BUCKETS), np.int64)
+    out[:, total["bucket"]] = total[names].to_numpy().T
+    return out
+
+
+def toxic_weights(harmless: np.ndarray, toxic: np.ndarray, sigmas: float = 6.0) -> np.ndarray:
+    """Log ratio of toxic to harmless texts for buckets that toxic ones have clearly more often; 0 for all others."""
+    both, share = harmless + toxic, toxic.sum() / max(harmless.sum() + toxic.sum(), 1)
+    clear = toxic - both * share > sigmas * np.sqrt(both * share * (1 - share))
+    return np.where(clear, np.log((toxic + 1) / (harmless * share / max(1 - share, 1e-9) + 1)), 0.0)
+
+
+def strongest_passage(weights: np.ndarray, row: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """The largest sum of weights over PASSAGE neighbouring words in each of n texts, of features in ``row`` at word ``at``."""
+    heavy = weights > 0
+    total = np.concatenate([[0.0], np.cumsum(np.bincount(at, weights, int(at.max()) + 1 if len(at) else 0))])
+    first, of = at[heavy], row[heavy]
+    # Words are numbered through all texts: a passage ends with its text at the latest.
+    last = np.zeros(n, np.int64)
+    np.maximum.at(last, row, at + 1)
+    out = np.zeros(n)
+    np.maximum.at(out, of, total[np.minimum(first + PASSAGE, last[of])] - total[first])
+    return out
 
 
 def log_ratios(raw: np.ndarray, target: np.ndarray, prior: float = 50.0) -> np.ndarray:
@@ -74,27 +115,39 @@ def top_threshold(scores: DataFrame, column: str, k: int, bins: int = 4096, last
             k -= n
 
 
-def resample(docs: DataFrame, target: Column, share: float | None = None, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, target: Column, share: float | None = None, seed: int = 0,
+             toxic: Column | None = None, max_toxicity: float = 1.5, labels: DataFrame | None = None) -> DataFrame:
     """Draw the documents that resemble the target texts.
 
     ``target`` flags the texts to learn from; ``share`` is the share of documents
-    to draw, by default all. Returns all columns but the text, with log_ratio,
-    draw (log_ratio with noise that depends on ``seed`` and doc_id) and selected.
+    to draw, by default all. ``toxic`` tells toxic texts from harmless ones, and is
+    null where that is unknown. Both may use columns of ``labels``, which has a row for
+    each labelled doc_id; texts move only once to meet them. Returns all columns but the text, with log_ratio,
+    toxicity (log ratio of the strongest passage), draw (log_ratio with noise that
+    depends on ``seed`` and doc_id) and selected. Texts labelled toxic or above
+    ``max_toxicity`` are never selected, so fewer than ``share`` are if too few others are left.
     Equal draws at the limit are all selected. Empty and null texts have ratio 0,
     and so has everything when there is no target text; repeated rows fare alike.
     Input columns of the new names are replaced.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*bucket_counts(docs, target)))
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows if labels is None else rows.join(labels, "doc_id", "left")
+
+    toxic = F.lit(None).cast("boolean") if toxic is None else toxic
+    counts = bucket_counts(labelled(docs), target, toxic)
+    ratios = docs.sparkSession.sparkContext.broadcast((log_ratios(*counts[:2, :BUCKETS]), toxic_weights(*counts[2:])))
 
     def weigh(texts: pa.Array) -> list[np.ndarray]:
-        bucket, row = features(texts)
-        return [np.bincount(row, ratios.value[bucket], len(texts))]
+        bucket, second, row, at = features(texts)
+        likeness, toxicity = ratios.value
+        return [np.bincount(row, likeness[bucket], len(texts)), strongest_passage(np.minimum(toxicity[bucket], toxicity[second]), row, at, len(texts))]
 
-    scored = add_columns(docs, weigh, [T.StructField("log_ratio", T.DoubleType())], keep_text=False)
+    scored = add_columns(docs, weigh, [T.StructField("log_ratio", T.DoubleType()), T.StructField("toxicity", T.DoubleType())], keep_text=False)
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    scored = stored(scored.withColumn("draw", F.col("log_ratio") - F.log(-F.log(uniform))))
-    n = scored.count()
-    k = n if share is None else round(share * n)
+    allowed = (F.col("toxicity") <= max_toxicity) & ~F.coalesce(toxic, F.lit(False))
+    scored = stored(labelled(scored).withColumns({"draw": F.col("log_ratio") - F.log(-F.log(uniform)), "_allowed": allowed}))
+    n, n_allowed = scored.agg(F.count(F.lit(1)), F.count_if("_allowed")).first()
+    k = min(n if share is None else round(share * n), n_allowed)
     if not k:
-        return scored.withColumn("selected", F.lit(False))
-    return scored.withColumn("selected", F.col("draw") >= top_threshold(scored, "draw", k))
+        return scored.withColumn("selected", F.lit(False)).drop("_allowed")
+    return scored.withColumn("selected", F.col("_allowed") & (F.col("draw") >= top_threshold(scored.filter("_allowed"), "draw", k))).drop("_allowed")

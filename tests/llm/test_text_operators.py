@@ -270,6 +270,20 @@ def test_resampling_prefers_target_like_texts(spark):
     assert [resampling.top_threshold(values, "v", k, bins=3, last=2) for k in (1, 2, 4, 5, 7)] == [9, 5, 5, 2, -3]
 
 
+def test_resampling_leaves_out_toxic_passages(spark):
+    # Made-up texts: every fifth has two insults among its 200 ordinary words. Odd ones have no label.
+    rng = random.Random(3)
+    rows = []
+    for i in range(600):
+        words = rng.choices([f"w{k}" for k in range(400)], k=200)
+        if i % 5 == 0:
+            words[90:90] = ["pathetic", "moron"]
+        rows.append((i, " ".join(words), i % 5 == 0 if i % 2 == 0 else None))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    chosen = {r.doc_id for r in resampling.resample(df, ~F.col("toxic"), 0.7, toxic=F.col("toxic")).filter("selected").collect()}
+    assert len(chosen) == 420 and not any(i % 5 == 0 for i in chosen)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
