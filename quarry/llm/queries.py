@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language, language_model, lengths, mixing, near_duplicates, quality_rules, repeats, resampling, urls
+from quarry.llm import decontaminate, language, language_model, lengths, mixing, near_duplicates, quality_rules, repeats, resampling, toxicity, urls
 from quarry.llm.texts import stored
 from quarry.sources import read_table
 
@@ -76,6 +76,14 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.resample(docs, good, share, toxic=F.col("toxic") == 1, labels=labels).select("doc_id", "log_ratio", "draw", "selected")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic; a fifth of them is held out of training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(fold(5) != 0)
+    lexicon = toxicity.learn_lexicon(toxicity.label_texts(docs, labels))
+    return toxicity.score_toxicity(docs, lexicon, keep_text=False).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with the language models; a seventh is held out of training."""
     return language_model.score_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), fold(7) != 2)
