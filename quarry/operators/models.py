@@ -1,4 +1,4 @@
-"""Model fitting on Spark MLlib, plus exact silhouettes.
+"""Model fitting on Spark MLlib and with distributed Newton steps.
 
 Fits take wide DataFrames of numeric feature columns; they assemble the
 vector column themselves so callers keep working with named columns.
@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -22,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.clean import qcol
-from quarry.session import ship_to_executors
 from quarry.operators.features import gram_matrix, independent_columns, tree_sum
 
 
@@ -319,72 +316,3 @@ def kmeans_fit(df: DataFrame, features: list[str], k: int, seed: int = 42, max_i
     dist = F.sqrt(F.element_at(F.array(*[sq_distance(F.col("__v"), c) for c in centres]),
                                F.col("__cluster") + 1))
     return current.withColumn("__dist", dist), centres
-
-
-def silhouette(points: DataFrame, id_col: str, features: list[str], cluster: str,
-               block: int = 20_000, chunk: int = 256) -> DataFrame:
-    """Exact Euclidean silhouette of every point: (id, cluster, s).
-
-    Points are dealt by a hash into blocks of about ``block`` anchors, and each
-    block is scored against all points in turn. A point alone in its cluster, and
-    one that coincides with its own and another cluster, has 0.
-    """
-    vec = F.array(*[qcol(c).cast("double") for c in features])
-    pts = points.select(qcol(id_col).alias("id"), qcol(cluster).alias("cl"), vec.alias("v"))
-    n_blocks = max(1, -(-pts.count() // block))
-    own = F.pmod(F.xxhash64("id"), F.lit(n_blocks))
-    return reduce(DataFrame.unionByName, [_block_silhouette(pts, pts.filter(own == b), chunk) for b in range(n_blocks)])
-
-
-def _block_silhouette(pts: DataFrame, anchors_df: DataFrame, chunk: int) -> DataFrame:
-    """Silhouettes of a bounded block of anchors among all points (id, cl, v).
-
-    The block is broadcast; every task streams its points against it with NumPy,
-    folding distances into per-(anchor, cluster) sums, so no pair of points is ever
-    materialised as a row.
-    """
-    spark = pts.sparkSession
-    anchors = anchors_df.collect()
-    a_ids = [r["id"] for r in anchors]
-    a_cl = [r["cl"] for r in anchors]
-    a_v = np.array([r["v"] for r in anchors], dtype=float).reshape(len(anchors), -1)
-    bc = spark.sparkContext.broadcast((a_v, a_cl))
-
-    def fold(batches):
-        av, acl = bc.value
-        sums: dict = {}
-        counts: dict = {}
-        for b in batches:
-            v = np.array(b["v"].tolist(), dtype=float)
-            cl = b["cl"].to_numpy()
-            for start in range(0, len(v), chunk):
-                part = v[start:start + chunk]
-                pcl = cl[start:start + chunk]
-                d = np.sqrt(np.maximum(
-                    (part ** 2).sum(1)[:, None] + (av ** 2).sum(1)[None, :] - 2 * part @ av.T, 0.0))
-                for c in np.unique(pcl):
-                    mask = pcl == c
-                    sums[c] = sums.get(c, 0.0) + d[mask].sum(0)
-                    counts[c] = counts.get(c, 0) + int(mask.sum())
-        rows = []
-        for c, s in sums.items():
-            rows.append(pd.DataFrame({"a": np.arange(len(av)), "cl": c, "s": s, "n": counts[c]}))
-        yield pd.concat(rows) if rows else pd.DataFrame({"a": [], "cl": [], "s": [], "n": []})
-
-    cl_type = pts.schema["cl"].dataType.simpleString()
-    ship_to_executors(spark)
-    partial = pts.mapInPandas(fold, f"a int, cl {cl_type}, s double, n long")
-    sums = partial.groupBy("a", "cl").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    anchor_tab = spark.createDataFrame(list(zip(range(len(a_ids)), a_cl)), f"a int, own {cl_type}")
-    j = sums.join(anchor_tab, "a")
-    # Own-cluster mean excludes the anchor itself (its distance to itself is 0).
-    per = j.groupBy("a").agg(
-        F.max(F.when(F.col("cl") == F.col("own"), F.col("n"))).alias("own_n"),
-        F.max(F.when(F.col("cl") == F.col("own"), F.col("s"))).alias("own_s"),
-        F.min(F.when(F.col("cl") != F.col("own"), F.col("s") / F.col("n"))).alias("b"))
-    a = F.col("own_s") / (F.col("own_n") - 1)
-    s = F.when(F.col("own_n") <= 1, F.lit(0.0)).when(F.col("b").isNull() | (F.greatest(a, F.col("b")) == 0), F.lit(0.0)).otherwise(
-        (F.col("b") - a) / F.greatest(a, F.col("b")))
-    ids = spark.createDataFrame(list(zip(range(len(a_ids)), a_ids, a_cl)),
-                                f"a int, id {pts.schema["id"].dataType.simpleString()}, cl {cl_type}")
-    return per.join(ids, "a").select(F.col("id"), F.col("cl").alias("cluster"), s.alias("s"))

@@ -22,8 +22,9 @@ from quarry.operators.clean import one_row_per_key
 from quarry.operators.features import (anova_f_scores, fit_categories, fit_pca, fit_standard_scaler,
                                        indicator_name, one_hot_exprs, to_long)
 from quarry.operators.models import (fit_gbt, fit_weighted_logistic, gbt_probability, kmeans_fit,
-                                     logistic_probability, silhouette)
+                                     logistic_probability)
 from quarry.operators.ranges import exact_median
+from quarry.operators.silhouettes import silhouette
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
@@ -359,11 +360,9 @@ def location_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = run.features.select("doctor_id", *NUMERIC_FEATURES).join(
         run.rollup.select("doctor_id", "location"), "doctor_id").filter(F.col("location").isNotNull())
     s = silhouette(pts, "doctor_id", NUMERIC_FEATURES, "location")
-    per = s.groupBy(F.col("cluster").alias("location")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("doctors"), F.avg("s").alias("silhouette"))
-    overall = s.agg(F.lit(None).cast("string").alias("location"), F.count(F.lit(1)).cast("bigint").alias("doctors"),
-                    F.avg("s").alias("silhouette"))
-    return per.unionByName(overall)
+    # The total over all locations is the row without one.
+    return s.rollup(F.col("cluster").alias("location")).agg(F.count(F.lit(1)).cast("bigint").alias("doctors"), F.avg("s").alias("silhouette")).select(
+        "location", "doctors", "silhouette")
 
 
 def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:

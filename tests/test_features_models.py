@@ -111,24 +111,6 @@ def test_glm_matches_newton_and_drops_degenerate_features(spark):
     assert table["k"]["status"] == "dropped" and table["a"]["p_value"] < 0.05
 
 
-def test_silhouette_matches_brute_force(spark):
-    rng = np.random.default_rng(2)
-    pts = np.vstack([rng.normal(0, 1, (12, 2)), rng.normal(4, 1, (9, 2)), [[10.0, 10.0]]])
-    cl = [0] * 12 + [1] * 9 + [2]
-    df = spark.createDataFrame([(i, cl[i], float(p[0]), float(p[1])) for i, p in enumerate(pts)],
-                               "id int, c int, x double, y double")
-    got = {r["id"]: r["s"] for r in mo.silhouette(df, "id", ["x", "y"], "c").collect()}
-    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
-    for i in range(len(pts)):
-        own = [j for j in range(len(pts)) if cl[j] == cl[i] and j != i]
-        if not own:
-            assert got[i] == 0.0
-            continue
-        a = d[i, own].mean()
-        b = min(d[i, [j for j in range(len(pts)) if cl[j] == c]].mean() for c in set(cl) if c != cl[i])
-        assert math.isclose(got[i], (b - a) / max(a, b), rel_tol=1e-7, abs_tol=1e-9)
-
-
 def test_kmeans_laws(spark):
     rng = np.random.default_rng(4)
     pts = np.vstack([rng.normal(c, 0.5, (20, 2)) for c in (0, 5, 10)])

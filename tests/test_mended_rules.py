@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.codes import map_code_ranges
 from quarry.functions.dates import parse_day_first_date, parse_iso_date
-from quarry.operators import models, profile
+from quarry.operators import profile
 from quarry.operators.features import fit_categories, vif_from_gram
 from quarry.operators.retrieval import call_model_isolated
 from quarry.plans.retrieval import AppendOnlyStore, fill_transcripts
@@ -44,15 +44,6 @@ def test_many_categories_are_all_fitted(spark):
     assert len(fit_categories(spark.range(5300).select("id"), ["id"])["id"]) == 5300
 
 
-def test_silhouette_scores_every_point_in_blocks(spark):
-    df = spark.createDataFrame([(i, float(i % 7), i % 2) for i in range(40)], "id long, x double, c int")
-    whole = {r["id"]: r["s"] for r in models.silhouette(df, "id", ["x"], "c").collect()}
-    parts = {r["id"]: r["s"] for r in models.silhouette(df, "id", ["x"], "c", block=9).collect()}
-    assert len(parts) == 40 and all(math.isclose(parts[i], whole[i], abs_tol=1e-12) for i in whole)
-    same = spark.createDataFrame([(1, 0.0, 0), (2, 0.0, 0), (3, 0.0, 1), (4, 0.0, 1)], "id long, x double, c int")
-    assert [r["s"] for r in models.silhouette(same, "id", ["x"], "c").collect()] == [0.0] * 4
-
-
 def fails(_):
     raise ValueError("no sound")
 
