@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def qcol(name: str) -> Column:
-    """Column reference that tolerates odd names (dots, brackets, spaces)."""
-    return F.col("`" + name.replace("`", "``") + "`")
+from quarry.operators.columns import qcol
+from quarry.operators.ranges import column_quantiles, is_continuous
 
 
 def project(df: DataFrame, keep: list[str] | None = None, rename: dict[str, str] | None = None,
@@ -96,14 +94,9 @@ def filter_caps(df: DataFrame, caps: dict[str, float]) -> DataFrame:
 
 
 def quartiles(df: DataFrame, col: str) -> tuple[float | None, float | None]:
-    """Exact, linearly interpolated first and third quartiles of a column.
-
-    One aggregation; returns a single small row to the driver.
-    """
-    row = df.agg(F.percentile(qcol(col), F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()
-    if row is None or row["q"] is None:
-        return None, None
-    return row["q"][0], row["q"][1]
+    """Exact, linearly interpolated first and third quartiles of a column."""
+    found = column_quantiles(df, [col], [0.25, 0.75])[col]
+    return (found[0], found[1]) if found else (None, None)
 
 
 def trim_outliers_iqr(df: DataFrame, cols: list[str], k: float = 1.5,
@@ -115,19 +108,19 @@ def trim_outliers_iqr(df: DataFrame, cols: list[str], k: float = 1.5,
     null value stays. When ``report`` is a list, one dict per step is appended
     (column, q1, q3, upper fence, removed, remaining).
 
-    Each step is one aggregation over the current rows; the fence is then a
-    literal in the filter, so no join is needed.
+    Each step is one aggregation over the current rows, or an ordering by ranges
+    for continuous columns; the fence is then a literal in the filter, so no
+    join is needed.
     """
     current = df
     steps = []
     for step, col in enumerate(cols, start=1):
         # One pass gives this column's quartiles and the row count left by
         # the previous step.
-        stats = current.agg(
-            F.percentile(qcol(col), F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
-            F.count(F.lit(1)).alias("n"),
-        ).first()
-        q = stats["q"]
+        continuous = is_continuous(current, col)
+        quartiles_here = F.lit(None) if continuous else F.percentile(qcol(col), F.array(F.lit(0.25), F.lit(0.75)))
+        stats = current.agg(quartiles_here.alias("q"), F.count(F.lit(1)).alias("n")).first()
+        q = column_quantiles(current, [col], [0.25, 0.75])[col] if continuous else stats["q"]
         q1, q3 = (q[0], q[1]) if q is not None else (None, None)
         steps.append({"step": step, "column_name": col, "q1": q1, "q3": q3, "before": stats["n"]})
         if q1 is None:

@@ -3,8 +3,8 @@
 All per-column statistics are computed in one aggregation over the table
 (columns side by side), or over a long (column, value) form that Spark
 pre-aggregates map-side, so the number of passes does not grow with the
-number of columns. Quartiles are exact and linearly interpolated
-(``percentile``); the approximate variant is opt-in.
+number of columns. Quartiles are exact and linearly interpolated; the
+approximate variant is opt-in.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.clean import qcol
+from quarry.operators.ranges import column_quantiles, exact_quantiles, is_continuous
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -85,12 +86,15 @@ def duplicate_rows(df: DataFrame, chunk: int = 100_000) -> DataFrame:
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column."""
+    continuous = column_quantiles(df, [c for c in cols if is_continuous(df, c)], QUARTILES)
     aggs = []
     for i, c in enumerate(cols):
         x = qcol(c).cast("double")
+        quartiles = F.percentile(x, F.array(*[F.lit(q) for q in QUARTILES]))
+        if c in continuous:
+            quartiles = F.array(*[F.lit(q).cast("double") for q in continuous[c] or [None] * 3])
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, F.array(*[F.lit(q) for q in QUARTILES])).alias(f"q{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), quartiles.alias(f"q{i}")]
     wide = df.agg(*aggs)
     stack = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
@@ -171,11 +175,10 @@ def iqr_report(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     Pass 1 computes the quartiles (a handful of numbers per column, brought to
     the driver); pass 2 counts values above the fences, given as literals.
     """
-    row = df.agg(*[F.percentile(qcol(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}")
-                   for i, c in enumerate(cols)]).first()
+    found = column_quantiles(df, cols, [0.25, 0.75])
     stats = []
-    for i, c in enumerate(cols):
-        q = row[f"q{i}"]
+    for c in cols:
+        q = found[c]
         q1, q3 = (q[0], q[1]) if q is not None else (None, None)
         iqr = None if q1 is None else q3 - q1
         stats.append((c, q1, q3, iqr, None if q1 is None else q1 - k * iqr, None if q1 is None else q3 + k * iqr))
@@ -198,13 +201,15 @@ def box_stats(df: DataFrame, cols: list[str], by: str, k: float = 1.5) -> DataFr
     """Per column and class: quartiles, whiskers (extreme values inside the
     inclusive fences) and the number of values outside them.
 
-    The quartiles are one grouped aggregation over the long form; the small
+    The quartiles come from the long form, all columns and classes at once; the small
     (column, class) stats table is joined back on its key (AQE broadcasts it
     at runtime) for the whisker pass.
     """
     melted = long_values(df, cols, ids=[by], value_type="double").filter(F.col("value").isNotNull())
-    stats = melted.groupBy("column_name", by).agg(
-        F.percentile("value", F.array(*[F.lit(q) for q in QUARTILES])).alias("q"))
+    if any(is_continuous(df, c) for c in cols):
+        stats = exact_quantiles(melted, ["column_name", by], "value", QUARTILES)
+    else:
+        stats = melted.groupBy("column_name", by).agg(F.percentile("value", F.array(*[F.lit(q) for q in QUARTILES])).alias("q"))
     stats = stats.select("column_name", by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                          F.col("q")[2].alias("q3"))
     stats = stats.withColumns({"lo": F.col("q1") - k * (F.col("q3") - F.col("q1")),
