@@ -10,6 +10,7 @@ rows before the shuffle, so no task receives that doctor's raw rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,8 +20,9 @@ from quarry.functions.codes import encode_binary, lookup_labels, threshold
 from quarry.functions.keys import hash_split, hash_unit_interval
 from quarry.operators import metrics, profile
 from quarry.operators.clean import one_row_per_key
-from quarry.operators.features import (anova_f_scores, fit_categories, fit_pca, fit_standard_scaler,
-                                       indicator_name, one_hot_exprs, to_long)
+from quarry.operators.columns import qcol
+from quarry.operators.features import (ScalerFit, anova_f_scores, fit_categories, fit_pca, fit_standard_scaler, indicator_name,
+                                       load_fit, one_hot_exprs, save_fit, scaler_from_state, scaler_state, to_long)
 from quarry.operators.models import (fit_gbt, fit_weighted_logistic, gbt_probability, kmeans_fit,
                                      logistic_probability)
 from quarry.operators.ranges import exact_median
@@ -123,6 +125,37 @@ def label_doctors(rollup: DataFrame) -> DataFrame:
                          F.when(F.col("prescribed_rate") > m, 1).otherwise(0).alias("prescribed_binary"))
 
 
+@dataclass(frozen=True)
+class PropensityFit:
+    """All that scoring a doctor needs: scaling, categories, and the coefficients of the selected features."""
+
+    scaler: ScalerFit
+    categories: dict[str, list]
+    coefficients: dict[str, float]
+    intercept: float
+
+    def features(self, doctors: DataFrame) -> DataFrame:
+        """doctor_id and the selected features. An unknown number counts as the mean; a
+        category that the fit has not seen matches no indicator."""
+        encoded = doctors.select("doctor_id", *self.scaler.exprs(null_as_zero=True), *one_hot_exprs(self.categories))
+        missing = [c for c in self.coefficients if c not in encoded.columns]
+        return encoded.select("doctor_id", *[F.lit(0.0).alias(c) if c in missing else qcol(c) for c in self.coefficients])
+
+    def score(self, doctors: DataFrame) -> DataFrame:
+        """doctor_id, the probability of label 1, and whether it exceeds a half."""
+        probability = logistic_probability(self.coefficients, self.intercept)
+        return self.features(doctors).select("doctor_id", probability.alias("probability")).withColumn("predicted", threshold(F.col("probability"), 0.5))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_fit(spark, {"scaler": scaler_state(self.scaler), "categories": self.categories,
+                         "coefficients": self.coefficients, "intercept": self.intercept}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PropensityFit":
+        state = load_fit(spark, path)
+        return cls(scaler_from_state(state["scaler"]), state["categories"], state["coefficients"], state["intercept"])
+
+
 class TargetingRun:
     """One targeting run over ``prescriptions`` in ``data_dir``; intermediate
     tables are written under a fresh folder of the shared root."""
@@ -153,13 +186,10 @@ class TargetingRun:
     def feature_names(self) -> list[str]:
         return NUMERIC_FEATURES + [indicator_name(c, v) for c, vals in self.categories.items() for v in vals]
 
-    def wide_features(self, fit_rows: DataFrame | None = None) -> DataFrame:
-        """doctor_id plus every feature, standardized with the statistics of
-        ``fit_rows`` (all doctors by default); null numeric values give 0."""
-        scaler = fit_standard_scaler(fit_rows if fit_rows is not None else self.rollup, NUMERIC_FEATURES)
-        cats = fit_categories(fit_rows, CATEGORICAL_FEATURES) if fit_rows is not None else self.categories
-        return self.rollup.select("doctor_id", *scaler.exprs(null_as_zero=True),
-                                  *one_hot_exprs(cats))
+    def wide_features(self) -> DataFrame:
+        """doctor_id plus every feature, standardized over all doctors; null numeric values give 0."""
+        scaler = fit_standard_scaler(self.rollup, NUMERIC_FEATURES)
+        return self.rollup.select("doctor_id", *scaler.exprs(null_as_zero=True), *one_hot_exprs(self.categories))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -187,21 +217,25 @@ class TargetingRun:
         return self._store(self.features.join(self.split, "doctor_id").join(
             self.labels.select("doctor_id", "prescribed_binary"), "doctor_id"), "modelling")
 
+    @cached_property
+    def train_rollup(self) -> DataFrame:
+        return self.rollup.join(self.split.filter(F.col("split") == "train").select("doctor_id"), "doctor_id")
+
+    @cached_property
+    def propensity(self) -> "PropensityFit":
+        """The logistic model; scaler and encoder are fitted on training doctors only, like the model."""
+        scaler = fit_standard_scaler(self.train_rollup, NUMERIC_FEATURES)
+        categories = fit_categories(self.train_rollup, CATEGORICAL_FEATURES)
+        unfitted = PropensityFit(scaler, categories, dict.fromkeys(self.selected, 0.0), 0.0)
+        data = unfitted.features(self.train_rollup).join(self.labels.select("doctor_id", "prescribed_binary"), "doctor_id")
+        coefficients, intercept = fit_weighted_logistic(self._store(data, "propensity_rows"), self.selected, "prescribed_binary")
+        return replace(unfitted, coefficients=coefficients, intercept=intercept)
+
     @cached_property
     def logistic(self) -> DataFrame:
-        train_ids = self.split.filter(F.col("split") == "train").select("doctor_id")
-        train_rollup = self.rollup.join(train_ids, "doctor_id")
-        # Scaler and encoder fitted on training doctors only.
-        feats = self.wide_features(train_rollup)
-        missing = [c for c in self.selected if c not in feats.columns]
-        feats = feats.select("*", *[F.lit(0.0).alias(c) for c in missing])
-        data = (feats.join(self.split, "doctor_id")
-                .join(self.labels.select("doctor_id", "prescribed_binary"), "doctor_id"))
-        coefs, b0 = fit_weighted_logistic(data.filter(F.col("split") == "train"), self.selected,
-                                          "prescribed_binary")
-        prob = logistic_probability(coefs, b0)
-        return data.select("doctor_id", "split", prob.alias("probability"), "prescribed_binary").withColumn(
-            "predicted", threshold(F.col("probability"), 0.5))
+        scored = self.propensity.score(self.rollup)
+        return (scored.join(self.split, "doctor_id").join(self.labels.select("doctor_id", "prescribed_binary"), "doctor_id")
+                .select("doctor_id", "split", "probability", "prescribed_binary", "predicted"))
 
     @cached_property
     def gbt_model(self):
@@ -297,6 +331,30 @@ def prescriber_propensity_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return TargetingRun(spark, data_dir).gbt.select("doctor_id", "split", "probability", "predicted")
 
 
+def profiles_as_rollups(profiles: DataFrame) -> DataFrame:
+    """Profiled doctors in the form of the roll-up, each profile as the doctor's only record.
+    What only prescriptions tell is unknown."""
+    unknown = [F.lit(None).cast("double").alias(c) for c in DRUG_MEASURES] + [F.lit(None).cast("string").alias("marketing_push")]
+    return profiles.withColumnRenamed("specialty", "specialty_x").select(
+        "doctor_id", *ATTRIBUTES, *unknown,
+        F.coalesce((F.col("received_sample") == "Yes").cast("double"), F.lit(0.0)).alias("sample_received_ratio"),
+        F.coalesce((F.col("attended_drug_seminar") == "Yes").cast("double"), F.lit(0.0)).alias("seminar_attended_ratio"))
+
+
+def doctor_profile_scoring(spark: SparkSession, data_dir: str, fit_path: str | None = None) -> DataFrame:
+    """Prescribing propensity of every profiled doctor, also of those without prescriptions.
+
+    Scores with the model stored at ``fit_path``. Without one, a model is first
+    fitted on the prescriptions and stored, as the job that trains it would do.
+    """
+    if fit_path is None:
+        fit_path = f"{new_run_dir(spark, 'propensity')}/fit"
+        TargetingRun(spark, data_dir).propensity.save(spark, fit_path)
+    scores = PropensityFit.load(spark, fit_path).score(profiles_as_rollups(doctor_profile_load(spark, data_dir)))
+    writers = read_table(spark, data_dir, "prescriptions").select("doctor_id").distinct().withColumn("has_prescriptions", F.lit(True))
+    return scores.join(writers, "doctor_id", "left").select("doctor_id", "probability", "predicted", F.coalesce("has_prescriptions", F.lit(False)).alias("has_prescriptions"))
+
+
 def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     run = TargetingRun(spark, data_dir)
     imp = run.gbt_model.featureImportances.toArray().tolist()

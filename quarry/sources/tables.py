@@ -166,22 +166,27 @@ def sink_csv(df: DataFrame, path: str, order_by: list[Column] | None = None,
     writer.csv(path)
 
 
+#: How documents write nulls and instants.
+DOCUMENTS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def land_documents(df: DataFrame, keys: list[str], target: str,
                    rejects: str | None = None) -> DataFrame:
     """Replace a JSON document collection with the deduplicated rows whose
     keys are all present, and read it back with the same schema.
 
-    Rows with a null key are written to ``rejects`` (CSV with a header) when
-    given. Nulls stay null in the documents; the text 'None' stays text.
+    Records may be nested. Rows with a null key are written to ``rejects`` as
+    documents of their own when given. Nulls are written as such, so null, empty
+    text and empty lists stay apart, and timestamps keep their microseconds.
     """
     distinct = df.dropDuplicates()
     bad = F.lit(False)
     for k in keys:
         bad = bad | F.col(f"`{k}`").isNull()
     if rejects:
-        distinct.filter(bad).write.mode("overwrite").option("header", True).option("escape", '"').csv(rejects)
-    distinct.filter(~bad).write.mode("overwrite").json(target)
-    return df.sparkSession.read.schema(df.schema).json(target)
+        distinct.filter(bad).write.mode("overwrite").options(**DOCUMENTS).json(rejects)
+    distinct.filter(~bad).write.mode("overwrite").options(**DOCUMENTS).json(target)
+    return df.sparkSession.read.schema(df.schema).options(**DOCUMENTS).json(target)
 
 
 def scan_sql(spark: SparkSession, query_or_table: str) -> DataFrame:
