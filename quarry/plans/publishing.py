@@ -4,7 +4,6 @@ delivered, the KPI summary kept current run by run, and the document collection.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +12,7 @@ from quarry.operators import warehouse as wh
 from quarry.plans import catalog
 from quarry.session import new_run_dir
 from quarry.sources.batches import BatchArchive
-from quarry.sources.tables import land_documents, read_table
+from quarry.sources.tables import land_documents, read_or_empty, read_table
 
 SUMMARY_KEY = "ott_platform"
 PERSON_LISTS = {"directors": "director", "cast": "cast", "countries": "country", "categories": "categories"}
@@ -67,12 +66,7 @@ class StoredSummary:
 
     def read(self) -> DataFrame:
         """The stored cells; none before the first refresh."""
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], self.schema)
+        return read_or_empty(self.spark, self.path, self.schema).select(*self.schema.names)
 
 
 def catalog_summary_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

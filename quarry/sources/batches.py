@@ -6,12 +6,12 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.columns import qcol
+from quarry.sources.tables import read_or_empty
 
 
 class BatchArchive:
@@ -29,12 +29,7 @@ class BatchArchive:
                                     T.StructField("batches", T.ArrayType(T.StructType([schema[c] for c in self.batch_cols])))])
 
     def records(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.record).json(f"{self.root}/records")
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], self.record)
+        return read_or_empty(self.spark, f"{self.root}/records", self.record, "json")
 
     def batches(self) -> DataFrame:
         """The batches in the archive, one row each."""

@@ -7,6 +7,7 @@ correct. Empty integer cells become null; malformed ones fail the cast (ANSI).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The table at ``path``, or one without rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def schema_from_metadata(spark: SparkSession, path: str) -> T.StructType:
     """Build a StructType from a ``column_name,data_type`` CSV file.
 
