@@ -27,6 +27,7 @@ from quarry.functions.dates import month_bucket, parse_date_by
 from quarry.functions.keys import dashed_md5
 from quarry.operators import warehouse as wh
 from quarry.session import new_run_dir
+from quarry.sources.batches import built_once
 from quarry.sources.tables import read_table
 
 # Declared date layout of each platform's date_added text.
@@ -80,18 +81,28 @@ def typed_date_added(df: DataFrame) -> F.Column:
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
-    """Distinct feed rows per batch with reject reason and batch status."""
+    """Distinct feed rows per batch, as read, with reject reason and batch status."""
     return wh.classify_batch_rows(feed.select(*FEED_COLUMNS), BATCH_COLS, FEED_KEY)
 
 
+def classify_typed(feed: DataFrame) -> DataFrame:
+    """As :func:`classify_feed`, but typed first: rows that differ only in how a date
+    is written, or in text that isn't one, are the same row."""
+    return classify_feed(feed.withColumn("date_added", typed_date_added(feed)))
+
+
 def stage_rows(classified: DataFrame, load_ts: dt.datetime) -> DataFrame:
-    """Typed, keyed stage rows of the batches that pass."""
+    """Keyed stage rows of the typed batches that pass.
+
+    A batch that passes without a loadable row gives one row without a key, so
+    that it, too, replaces its platform's table; readers leave that row out.
+    """
     ok = classified.filter(F.col("reason").isNull() & ~F.col("batch_failed"))
-    return ok.select(
-        "platform", "show_id", dashed_md5(F.col("show_id")).alias("stage_sk"),
-        *[typed_date_added(ok).alias(c) if c == "date_added" else F.col(f"`{c}`") for c in CONTENT_COLUMNS],
-        "extract_no", wh.ts_literal(load_ts).alias("load_timestamp"),
-    )
+    rows = ok.select("platform", "show_id", *[F.col(f"`{c}`") for c in CONTENT_COLUMNS], "extract_no")
+    empty = classified.groupBy(*BATCH_COLS).agg(F.max("batch_failed").alias("failed"), F.count_if(F.col("reason").isNull()).alias("n")).filter("not failed and n = 0")
+    rows = rows.unionByName(empty.select(*BATCH_COLS), allowMissingColumns=True)
+    return rows.select("platform", "show_id", dashed_md5(F.col("show_id")).alias("stage_sk"), *[F.col(f"`{c}`") for c in CONTENT_COLUMNS],
+                       "extract_no", wh.ts_literal(load_ts).alias("load_timestamp"))
 
 
 def reject_rows(classified: DataFrame) -> DataFrame:
@@ -131,7 +142,7 @@ class CatalogWarehouse:
         replace their platform's stage partition (dynamic partition
         overwrite), so a failed batch's platform keeps its previous extract.
         """
-        classified = classify_feed(feed.filter(F.col("extract_no") == extract_no))
+        classified = classify_typed(feed.filter(F.col("extract_no") == extract_no))
         classified = classified.persist()
         try:
             (reject_rows(classified).write.mode("overwrite")
@@ -145,7 +156,7 @@ class CatalogWarehouse:
 
     def read_stage(self) -> DataFrame:
         df = self.spark.read.option("basePath", self.stage_path).parquet(self.stage_path)
-        return df.select(*[F.col(f"`{c}`") for c in STAGE_COLUMNS])
+        return df.filter(F.col(FEED_KEY).isNotNull()).select(*[F.col(f"`{c}`") for c in STAGE_COLUMNS])
 
     # -- fact ---------------------------------------------------------------
     def read_fact(self, run: int | None = None) -> DataFrame:
@@ -187,13 +198,6 @@ class CatalogWarehouse:
             done += 1
         return self
 
-    # -- summary ------------------------------------------------------------
-    def refresh_summary(self, current_only: bool = True) -> DataFrame:
-        """Recompute the KPI summary in full and store it as a table."""
-        history = self.read_fact()
-        kpi_summary(history, current_only).write.mode("overwrite").parquet(self.summary_path)
-        return self.spark.read.parquet(self.summary_path)
-
 
 def extract_instants(feed: DataFrame) -> list[tuple[int, dt.datetime]]:
     """(extract_no, latest extracted_at) per extract, in order. One row per
@@ -428,15 +432,18 @@ def fact_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialized_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact history for reporting, built from every extract in one pass
-    and written once, so the reports below read a table, not a plan.
+    """The fact history for reporting, built from every extract in one pass and
+    stored, so the reports below read a table, not a plan.
 
-    It equals the history the run-by-run load publishes (the two are
-    checked against each other); reports only read it.
+    It equals the history the run-by-run load publishes (the two are checked
+    against each other). It is built again only when the feed has changed.
     """
-    path = new_run_dir(spark, "catalog_history")
-    catalog_fact_backfill(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return built_once(spark, "catalog_history", _feed(spark, data_dir), lambda: catalog_fact_backfill(spark, data_dir))
+
+
+def stored_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored KPI summary that all dashboard figures are read from."""
+    return built_once(spark, "dashboard_summary", _feed(spark, data_dir), lambda: kpi_summary(materialized_history(spark, data_dir)))
 
 
 def store_summary(spark: SparkSession, history: DataFrame, current_only: bool = True) -> DataFrame:
@@ -463,23 +470,23 @@ def catalog_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi_totals(catalog_kpi_summary(spark, data_dir))
+    return kpi_totals(stored_summary(spark, data_dir))
 
 
 def dashboard_platform_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return platform_rollup(catalog_kpi_summary(spark, data_dir))
+    return platform_rollup(stored_summary(spark, data_dir))
 
 
 def dashboard_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_mix(catalog_kpi_summary(spark, data_dir))
+    return type_mix(stored_summary(spark, data_dir))
 
 
 def dashboard_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_trend(catalog_kpi_summary(spark, data_dir))
+    return monthly_trend(stored_summary(spark, data_dir))
 
 
 def dashboard_filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_domains(catalog_kpi_summary(spark, data_dir))
+    return filter_domains(stored_summary(spark, data_dir))
 
 
 DASHBOARD_SLICE_PLATFORMS = ["aurora_tv", "cinderbox"]
@@ -492,10 +499,68 @@ def dashboard_slice(spark: SparkSession, data_dir: str, platforms=None, years=No
 
     platforms = DASHBOARD_SLICE_PLATFORMS if platforms is None else platforms
     lo, hi = years or DASHBOARD_SLICE_YEARS
-    return filter_slice(catalog_kpi_summary(spark, data_dir), "ott_platform", platforms,
+    return filter_slice(stored_summary(spark, data_dir), "ott_platform", platforms,
                         "release_year", lo, hi)
 
 
+def dashboard_page(spark: SparkSession, data_dir: str, platforms=None, years=(None, None)) -> DataFrame:
+    """Every figure of the dashboard page for one selection of platforms and years, in long form.
+
+    Without platforms all are taken, and without a bound the years reach to the
+    first or last one. Titles without a year are in no selection.
+    """
+    low, high = years
+    chosen = F.col("release_year").isNotNull()
+    if low is not None:
+        chosen &= F.col("release_year") >= low
+    if high is not None:
+        chosen &= F.col("release_year") <= high
+    if platforms is not None:
+        chosen &= F.col("ott_platform").isin(list(platforms))
+    cells = stored_summary(spark, data_dir).filter(chosen)
+
+    def figures(table: DataFrame, ids: list[str]) -> DataFrame:
+        values = [F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias("value")) for c in table.columns if c not in ids]
+        return table.select(*ids, F.inline(F.array(*values)))
+
+    page = figures(kpi_totals(cells), []).unionByName(figures(platform_rollup(cells), ["ott_platform"]), allowMissingColumns=True)
+    page = page.unionByName(figures(monthly_trend(cells), ["content_added_month"]), allowMissingColumns=True)
+    return page.select("figure", "ott_platform", "content_added_month", "value")
+
+
+def listed(text: F.Column) -> F.Column:
+    """The parts between commas, without spaces around them and without empty ones; null for null."""
+    return F.filter(F.transform(F.split(text, ","), lambda part: F.trim(part)), lambda part: part != "")
+
+
+def catalog_market_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How crowded each market is: current titles for each country and category, and the platform with most of them.
+
+    Titles are counted by platform first, so a large market reaches its last
+    step as one row for each platform.
+    """
+    titles = wh.scd2_current(materialized_history(spark, data_dir)).select("ott_platform", "type", "categories", F.explode_outer(F.array_distinct(listed(F.col("country")))).alias("country"))
+    titles = titles.select("ott_platform", "type", "country", F.explode_outer(F.array_distinct(listed(F.col("categories")))).alias("category"))
+    counted = titles.groupBy("country", "category", "ott_platform").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("type") == "Movie").alias("movies"), F.count_if(F.col("type") == "TV Show").alias("shows"))
+    return counted.groupBy("country", "category").agg(
+        F.sum("n").alias("titles"), F.sum("movies").alias("movies"), F.sum("shows").alias("tv_shows"), F.count(F.lit(1)).alias("platforms"),
+        F.min_by("ott_platform", F.struct(-F.col("n"), "ott_platform")).alias("leader"), (F.max("n") / F.sum("n")).alias("leader_share"))
+
+
+def catalog_departed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles that the fact counts as current although their platform's last loaded extract lacks them."""
+    classified = classify_typed(_feed(spark, data_dir)).filter(~F.col("batch_failed"))
+    batches = classified.groupBy("platform", "extract_no").agg(F.lit(True).alias("loaded"))
+    # One row for each loaded extract: how many of the platform came after it.
+    after = F.count(F.lit(1)).over(Window.partitionBy("platform").orderBy(F.desc("extract_no"))) - 1
+    batches = batches.select("platform", F.col("extract_no").alias("last_seen_extract"), after.cast("int").alias("missed_loads"))
+    seen = classified.filter(F.col("reason").isNull()).groupBy("platform", "show_id").agg(F.max("extract_no").alias("last_seen_extract"))
+    gone = seen.join(batches.filter("missed_loads > 0"), ["platform", "last_seen_extract"])
+    gone = gone.select(dashed_md5(F.col("show_id")).alias("stage_layer_sk"), F.col("platform").alias("ott_platform"), "last_seen_extract", "missed_loads")
+    current = wh.scd2_current(materialized_history(spark, data_dir)).select(*FACT_KEYS, "type", "title")
+    return current.join(gone, FACT_KEYS).select(*FACT_KEYS, "type", "title", "last_seen_extract", "missed_loads")
+
 
 def stage_snapshots(feed: DataFrame, instants: list[tuple[int, dt.datetime]]) -> DataFrame:
     """The stage tables as they stand after each extract, all runs at once.
@@ -505,7 +570,7 @@ def stage_snapshots(feed: DataFrame, instants: list[tuple[int, dt.datetime]]) ->
     through an equi-join with the small (platform, extract, run) table.
     """
     spark = feed.sparkSession
-    classified = classify_feed(feed)
+    classified = classify_typed(feed)
     runs = spark.createDataFrame([(e, a) for e, a in instants], "run int, as_of timestamp_ntz")
     last_run = max(e for e, _ in instants)
     loaded = classified.filter(~F.col("batch_failed")).select("platform", "extract_no").distinct()
@@ -518,8 +583,7 @@ def stage_snapshots(feed: DataFrame, instants: list[tuple[int, dt.datetime]]) ->
     rows = ok.join(serves, ["platform", "extract_no"])
     return rows.select(
         "run", "as_of", "platform", "show_id", dashed_md5(F.col("show_id")).alias("stage_sk"),
-        *[typed_date_added(rows).alias(c) if c == "date_added" else F.col(f"`{c}`") for c in CONTENT_COLUMNS],
-        "extract_no")
+        *[F.col(f"`{c}`") for c in CONTENT_COLUMNS], "extract_no")
 
 
 def catalog_fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.codes import map_code_ranges, not_exactly, threshold
 from quarry.operators import metrics, profile
-from quarry.operators.clean import columns_of_kind, null_column_names, rows_with_nulls
+from quarry.operators.clean import columns_of_kind, filter_regex, null_column_names, rows_with_nulls
 from quarry.sources.tables import read_table
 
 MEASURES = ["time_in_hospital", "num_lab_procedures", "num_procedures", "num_medications",
@@ -150,3 +150,11 @@ def standin_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standin_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.pr_curve(standin_scored(spark, data_dir), "label", "score")
+
+
+def diagnosis_special_character_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+                                     pattern: str = SPECIAL_CHARACTER_PATTERN) -> DataFrame:
+    """Encounters whose diagnosis codes match a pattern, one row for each column that does."""
+    columns = columns or DIAG_COLUMNS
+    codes = one_per_encounter(encounters(spark, data_dir), *columns).unpivot("encounter_id", columns, "column_name", "code")
+    return filter_regex(codes, "code", pattern)

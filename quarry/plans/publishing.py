@@ -4,7 +4,7 @@ delivered, the KPI summary kept current run by run, and the document collection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,15 +84,10 @@ def catalog_summary_refresh_incremental(spark: SparkSession, data_dir: str) -> D
 # Document collection
 
 
-def listed(text: Column) -> Column:
-    """The parts between commas, without spaces around them and without empty ones; null for null."""
-    return F.filter(F.transform(F.split(text, ","), lambda part: F.trim(part)), lambda part: part != "")
-
-
 def title_records(history: DataFrame) -> DataFrame:
     """One nested record for each title: its open version's texts as lists, and all its versions in order."""
     version = F.struct("effective_from", "title", "rating", "num_seasons")
-    now = F.struct("type", "title", "release_year", *[listed(F.col(f"`{c}`")).alias(name) for name, c in PERSON_LISTS.items()])
+    now = F.struct("type", "title", "release_year", *[catalog.listed(F.col(f"`{c}`")).alias(name) for name, c in PERSON_LISTS.items()])
     grouped = history.groupBy(*catalog.FACT_KEYS).agg(
         F.max_by(now, F.struct("effective_to", "effective_from")).alias("now"), F.array_sort(F.collect_list(version)).alias("versions"))
     return grouped.select(*catalog.FACT_KEYS, "now.*", "versions")

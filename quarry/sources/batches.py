@@ -1,16 +1,18 @@
-"""A table that only grows, batch by batch, each batch exactly once."""
+"""Tables that are written once: an archive that grows batch by batch, and results kept for as long as their input stays."""
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.columns import qcol
+from quarry.session import shared_root
 from quarry.sources.tables import read_or_empty
 
 
@@ -65,3 +67,30 @@ class BatchArchive:
     def read(self) -> DataFrame:
         folders = [f"{self.root}/{r['folder']}" for r in self.records().select("folder").collect()]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
+
+def content_mark(table: DataFrame) -> str:
+    """A checksum of a table's rows, whatever their order; one pass over them."""
+    # Two sums with different seeds: the order of rows doesn't matter, and repeated rows count.
+    columns = [qcol(c) for c in table.columns]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)")) for seed in (1, 2)]
+    row = table.agg(F.count(F.lit(1)), *sums).first()
+    return hashlib.md5(repr(tuple(row)).encode()).hexdigest()
+
+
+def kept_folder(spark: SparkSession, job: str, *inputs: DataFrame) -> str:
+    """The shared folder for what a job makes from these inputs; other rows lead to another folder."""
+    return f"{shared_root(spark)}/quarry/{job}/" + "-".join(map(content_mark, inputs))
+
+
+def built_once(spark: SparkSession, job: str, source: DataFrame, build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored result of ``build``, which runs only if no earlier call has stored one for the same rows of ``source``."""
+    root = kept_folder(spark, job, source)
+    record = T.StructType([T.StructField("folder", T.StringType())])
+    done = read_or_empty(spark, f"{root}/done", record, "json").collect()
+    if not done:
+        folder = uuid.uuid4().hex
+        build().write.parquet(f"{root}/{folder}")
+        done = [(folder,)]
+        spark.createDataFrame(done, record).coalesce(1).write.mode("append").json(f"{root}/done")
+    return spark.read.parquet(f"{root}/{done[0][0]}")
