@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,10 @@ from quarry.llm.texts import add_columns, stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Runs of white space that are too long for the pattern's engine.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 @functools.cache
 def rank_encoding(ranks: bytes) -> tiktoken.Encoding:
     """An encoding from the content of a rank file (base64 token and rank a line)."""
@@ -28,6 +33,20 @@ def rank_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str | None) -> int:
+    """The encoded length of a text.
+
+    A run of white space is one piece, but for its last character if a word
+    follows. Very long runs are cut out as such pieces before the pattern sees them.
+    """
+    total, at = 0, 0
+    for run in LONG_SPACE.finditer(text or ""):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at:run.start()])) + len(encoding._encode_single_piece(text[run.start():end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:])) if text else 0
+
+
 def add_token_counts(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     """Replace the text column by ``n_tokens``, the length of the whole encoded text; 0 for null.
 
@@ -37,8 +56,8 @@ def add_token_counts(docs: DataFrame, ranks_file: str, text: str = "text") -> Da
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(texts):
-        encode = rank_encoding(content.value).encode_ordinary
-        return [[len(encode(t)) if t else 0 for t in texts.to_pylist()]]
+        encoding = rank_encoding(content.value)
+        return [[count_tokens(encoding, t) for t in texts.to_pylist()]]
 
     return add_columns(docs, count, [T.StructField("n_tokens", T.LongType())], text, keep_text=False)
 

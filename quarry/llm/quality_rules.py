@@ -171,7 +171,7 @@ def in_band(bands: dict[str | None, Band], script: Column) -> Column:
 
 
 def judge_quality(docs: DataFrame, model_file: str, bands: dict[str | None, Band] | None = None, min_words: int = 50,
-                  max_repeat_percent: int = 50, keep_text: bool = True) -> DataFrame:
+                  max_repeat_percent: int = 50, keep_text: bool = True, count_signs: bool = False) -> DataFrame:
     """Measure and judge every text; ``model_file`` is a SentencePiece vocabulary with byte fallback.
 
     Adds n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines
@@ -179,8 +179,8 @@ def judge_quality(docs: DataFrame, model_file: str, bands: dict[str | None, Band
     windows that occur again), chars_per_token, byte_share, symbol_share, token_entropy,
     base_failed (under ``min_words`` words, or a larger share of repeated words
     than allowed) and kept. Input columns of these names are replaced. A null text
-    is an empty one: it has no words and is not kept. In scripts without spaces
-    between words, a text's length tells whether it has enough of them.
+    is an empty one: it has no words and is not kept. With ``count_signs``, a text
+    in a script without spaces between words has enough words if it is long enough.
     """
     bands = bands or BANDS
     scripts = tuple(bands)
@@ -191,7 +191,8 @@ def judge_quality(docs: DataFrame, model_file: str, bands: dict[str | None, Band
     def measure(texts: pa.Array) -> list[np.ndarray]:
         plain, words = text_measures(texts)
         script = main_script(*flat(texts), scripts)
-        enough = np.maximum(plain[0], plain[1] / sign_counts[script]) >= min_words
+        words_or_signs = np.maximum(plain[0], plain[1] / sign_counts[script]) if count_signs else plain[0]
+        enough = words_or_signs >= min_words
         return plain + token_measures(*piece_model(content.value), *words, len(texts)) + [script, enough]
 
     longs = [T.StructField(c, T.LongType()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]

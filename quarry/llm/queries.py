@@ -72,7 +72,7 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    share = labels.agg(F.avg(good.cast("double"))).first()[0]
+    share = labels.agg(F.avg(good.cast("double"))).first()[0] or 0.0
     return resampling.resample(docs, good, share, toxic=F.col("toxic") == 1, labels=labels).select("doc_id", "log_ratio", "draw", "selected")
 
 

@@ -186,7 +186,7 @@ def test_clean_texts_of_all_scripts_are_kept(spark):
     # The last two are made up: signs and numbers with a few letters of a script that has wide bands.
     texts = [*ARTICLE, " ".join(ARTICLE[-3]), "ሰው " + "#$ %& <| " * 9, "人人 " + " ".join(str(k * 7919 % 99991) for k in range(10, 90))]
     df = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
-    got = quality_rules.judge_quality(df, tokenizer_file("piece_bpe_32k.model"), min_words=12).filter("kept").collect()
+    got = quality_rules.judge_quality(df, tokenizer_file("piece_bpe_32k.model"), min_words=12, count_signs=True).filter("kept").collect()
     assert {r.doc_id for r in got} == set(range(len(texts) - 2))
 
 
@@ -301,3 +301,27 @@ def test_word_hashes_fold_ascii_only():
     start, end = spans(NOT_SPACE[data], off)
     h = hash_spans(data, start, end, fold=True)
     assert h[0] == h[1] and h[2] != h[3]
+
+
+def test_token_counts_of_long_white_space():
+    """Runs of white space that the pattern's engine can't take count like shorter ones."""
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = lengths.rank_encoding(file.read())
+    short = len(encoding.encode_ordinary("a" + " " * 100 + "b")) - 100
+    assert lengths.count_tokens(encoding, "a" + " " * 2_000_000 + "b") == 2_000_000 + short
+    for text in ("a" + "\n" * 150_000, " " * 150_000 + "!", "x" + "\t " * 60_000 + "　y"):
+        assert lengths.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+
+
+def test_base_rule_counts_words_in_every_script(spark):
+    df = spark.createDataFrame([(1, "今天天气很好我们去公园散步吧" * 30)], "doc_id long, text string")
+    model = tokenizer_file("piece_bpe_32k.model")
+    assert quality_rules.judge_quality(df, model).first()["base_failed"]
+    assert not quality_rules.judge_quality(df, model, count_signs=True).first()["base_failed"]
+
+
+def test_likelihood_of_a_few_words(spark):
+    rows = [(i, " ".join(f"w{(i * k) % 9}" for k in range(8))) for i in range(30)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = language_model.score_texts(df, F.col("doc_id") % 3 != 0).collect()
+    assert len(got) == 30 and all(r["score"] < 0 and r["base_score"] < 0 for r in got)
