@@ -7,6 +7,9 @@ the next stage, so a stopped run loses one stage at most.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,28 +19,50 @@ from quarry.llm.texts import stored
 from quarry.sources import read_table
 
 
+#: What the stages read or bring up to date. Other columns only pass through.
+OWN_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def passing_through(stage: Callable) -> Callable:
+    """Rename other columns while a stage runs, so that none is taken for, or replaced by, one that it computes."""
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = {c: f"_passing_{i}" for i, c in enumerate(docs.columns) if c not in OWN_COLUMNS}
+        out = stage(spark, docs.withColumnsRenamed(names), sf_dir)
+        # A new column gives way to one that was there before.
+        taken = {c: f"{c}_" for c in out.columns if c in names}
+        return out.withColumnsRenamed(taken).withColumnsRenamed({new: old for old, new in names.items()})
+
+    return run
+
+
+@passing_through
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that the quality rules reject."""
-    return quality_rules.judge_quality(docs, tokenizer_file("piece_bpe_32k.model")).filter("kept").select(docs.columns)
+    return quality_rules.judge_quality(docs, tokenizer_file("piece_bpe_32k.model"), count_signs=True).filter("kept").select(docs.columns)
 
 
+@passing_through
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its 5-word shingles."""
     return near_duplicates.keep_one(docs)
 
 
+@passing_through
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings that an earlier document has, and drop documents of which nothing is left."""
     cut = repeats.remove_repeats(docs).filter("n_removed = 0 or text != ''")
     return counted(cut, F.col("n_removed") > 0).select(docs.columns)
 
 
+@passing_through
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items, and drop documents that consist mostly of them."""
     cut = decontaminate.remove_items(docs, read_table(spark, sf_dir, "benchmark"))
     return counted(cut, F.lit(True)).select(docs.columns)
 
 
+@passing_through
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents so that sources reach their target weights; ``copy`` numbers the repeats."""
     mixed = mixing.mix_sources(docs).filter("copies > 0")
