@@ -12,18 +12,6 @@ from quarry.operators.columns import qcol
 from quarry.operators.ranges import column_quantiles, is_continuous
 
 
-def project(df: DataFrame, keep: list[str] | None = None, rename: dict[str, str] | None = None,
-            drop: list[str] | None = None) -> DataFrame:
-    """Keep, rename and drop columns, in that order."""
-    if keep is not None:
-        df = df.select(*[qcol(c) for c in keep])
-    if rename:
-        df = df.withColumnsRenamed(rename)
-    if drop:
-        df = df.drop(*drop)
-    return df
-
-
 _KINDS = {
     "string": (T.StringType,),
     "integer": (T.ByteType, T.ShortType, T.IntegerType, T.LongType),

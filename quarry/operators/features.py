@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators.clean import qcol
 from quarry.session import ship_to_executors
@@ -117,7 +116,6 @@ def anova_f_scores(long_df: DataFrame, entity: str, feature: str, value: str, la
     return agg.select(F.col(feature).alias("feature"), f.alias("f_score"))
 
 
-
 def tree_sum(df: DataFrame, fold, size: int) -> np.ndarray:
     """Sum one NumPy vector of ``size`` values per task, computed by
     ``fold(batches) -> ndarray`` over the task's Arrow batches.
@@ -253,12 +251,6 @@ def to_long(df: DataFrame, ids: list[str], cols: list[str], name: str = "feature
     return casted.unpivot(ids, cols, name, value)
 
 
-def empty_long(spark, id_type: T.DataType) -> DataFrame:
-    return spark.createDataFrame([], T.StructType([
-        T.StructField("id", id_type), T.StructField("feature", T.StringType()),
-        T.StructField("value", T.DoubleType())]))
-
-
 def save_fit(spark, state: dict, path: str) -> None:
     """Store fitted state (scaler statistics, category lists) as a one-row
     JSON table, so a later job applies the same fit to unseen rows."""

@@ -98,23 +98,6 @@ def batch_summary(classified: DataFrame, batch_cols: list[str], key: str) -> Dat
 # Unions and audit columns
 
 
-def union_sources(sources: dict[str, DataFrame], tag_col: str, key_col: str | None = None,
-                  key_alias: str = "stage_layer_sk", distinct: bool = True) -> DataFrame:
-    """Tag each source with its name, alias its key, and union by name.
-
-    ``distinct`` applies the SQL UNION semantics (identical rows collapse);
-    pass False when every source is already keyed and distinct.
-    """
-    parts = []
-    for tag, df in sources.items():
-        part = df.withColumn(tag_col, F.lit(tag))
-        if key_col is not None:
-            part = part.withColumnRenamed(key_col, key_alias)
-        parts.append(part)
-    out = reduce(lambda a, b: a.unionByName(b), parts)
-    return out.distinct() if distinct else out
-
-
 def audit_columns(df: DataFrame, layer: str, as_of: dt.datetime) -> DataFrame:
     """Stamp one instant per run: ``load_timestamp`` for a stage table, or
     ``update_timestamp``/``effective_from``/``effective_to`` for a fact."""

@@ -10,9 +10,9 @@ a batch text encoder (list of texts -> list of vectors) and a text generator
 transcriber reports that none is configured, the encoder hashes words and
 the generator answers with the context line that best overlaps the question.
 
-Stores are append-only: a given store table is read as is and additions are
-appended to a folder of this run, so a rerun never repeats work already
-stored and never rewrites the given tables.
+Stores are append-only: a given store table is read as is, and additions go to
+a folder that belongs to the rows of the input. So a rerun finds them there and
+repeats no model call, and the given tables are never rewritten.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.retrieval import (build_prompt, call_model_isolated, chunk_text, embed_text,
                                         hashed_bag_of_words, knn_l2)
 from quarry.session import new_run_dir
-from quarry.sources.tables import read_table
+from quarry.sources.batches import kept_folder
+from quarry.sources.tables import read_or_empty, read_table
 
 EMBED_DIM = 16
 
@@ -80,12 +80,10 @@ class AppendOnlyStore:
         self.path = path
 
     def read(self) -> DataFrame:
-        try:
-            return self.base.unionByName(self.spark.read.schema(self.base.schema).parquet(self.path))
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.base
+        return self.base.unionByName(self.appended())
+
+    def appended(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, self.base.schema)
 
     def append(self, df: DataFrame) -> None:
         df.select(*self.base.columns).write.mode("append").parquet(self.path)
@@ -118,20 +116,17 @@ def fill_transcripts(spark: SparkSession, store: AppendOnlyStore, media: DataFra
 
 def refresh_vectors(spark: SparkSession, store: AppendOnlyStore, texts: DataFrame,
                     encoder: Callable[[list[str]], list[list[float]]]) -> DataFrame:
-    """Keep stored entities' vectors; chunk and embed entities with text but
-    no vectors, append them to the store. Returns rows with ``origin``."""
+    """Keep stored entities' vectors; chunk and embed entities with text but no
+    vectors, append them to the store. The origin tells given vectors from those
+    that this or an earlier run has built."""
     stored = store.read()
     new_entities = texts.join(stored.select("entity_id").distinct(), "entity_id", "left_anti")
     built = embed_text(chunk_text(new_entities, "entity_id", "text"), "chunk", encoder)
     built = built.withColumn("built_at", F.current_timestamp().cast("timestamp_ntz"))
     store.append(built)
-    base_entities = stored.select("entity_id").distinct()
-    everything = store.read()
-    reused = everything.join(base_entities, "entity_id", "left_semi")
-    built_rows = everything.join(base_entities, "entity_id", "left_anti")
-    return (reused.select("entity_id", "chunk_id", "chunk", "embedding", F.lit("reused").alias("origin"))
-            .unionByName(built_rows.select("entity_id", "chunk_id", "chunk", "embedding",
-                                           F.lit("built").alias("origin"))))
+    columns = ["entity_id", "chunk_id", "chunk", "embedding"]
+    return (store.base.select(*columns, F.lit("reused").alias("origin"))
+            .unionByName(store.appended().select(*columns, F.lit("built").alias("origin"))))
 
 
 def nearest_chunks(qs: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -151,12 +146,29 @@ def transcript_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_text(transcripts(spark, data_dir), "entity_id", "text")
 
 
+def transcript_store(spark: SparkSession, data_dir: str, path: str | None = None) -> AppendOnlyStore:
+    """The transcripts, and what has been added to them."""
+    given = transcripts(spark, data_dir).select("entity_id", "text", "stored_at")
+    return AppendOnlyStore(spark, given, path or kept_folder(spark, "transcripts", given, recordings(spark, data_dir)))
+
+
+def vector_store(spark: SparkSession, data_dir: str, job: str, encoder: Callable | None, path: str | None = None) -> AppendOnlyStore:
+    """The chunk vectors, and what a job has added to them with the default encoder.
+
+    Vectors of different encoders don't compare, so one that the caller passes
+    starts a store of its own unless a ``path`` names one.
+    """
+    given = chunk_vectors(spark, data_dir)
+    if path is None:
+        path = kept_folder(spark, job, given, transcripts(spark, data_dir)) if encoder is None else new_run_dir(spark, job)
+    return AppendOnlyStore(spark, given, path)
+
+
 def transcript_fill(spark: SparkSession, data_dir: str,
                     transcriber: Callable[[bytes], str] = no_speech_model,
                     store_path: str | None = None) -> DataFrame:
-    """Transcripts of all entities. With a ``store_path``, later runs find what this one transcribes."""
-    store = AppendOnlyStore(spark, transcripts(spark, data_dir).select("entity_id", "text", "stored_at"),
-                            store_path or new_run_dir(spark, "transcripts"))
+    """Transcripts of all entities. Later runs find what this one transcribes."""
+    store = transcript_store(spark, data_dir, store_path)
     return fill_transcripts(spark, store, recordings(spark, data_dir), transcriber)
 
 
@@ -175,8 +187,8 @@ def question_embedding(spark: SparkSession, data_dir: str,
 
 def chunk_vector_refresh(spark: SparkSession, data_dir: str, encoder: Callable | None = None,
                          store_path: str | None = None) -> DataFrame:
-    """Vectors of all entities with text. With a ``store_path``, later runs find what this one builds."""
-    store = AppendOnlyStore(spark, chunk_vectors(spark, data_dir), store_path or new_run_dir(spark, "vectors"))
+    """Vectors of all entities with text. Later runs find what this one builds."""
+    store = vector_store(spark, data_dir, "vectors", encoder, store_path)
     return refresh_vectors(spark, store, transcripts(spark, data_dir), encoder or hashed_bag_of_words(EMBED_DIM))
 
 
@@ -224,15 +236,14 @@ def answer_questions(spark: SparkSession, data_dir: str,
     'error': the model failed; 'ok' otherwise. Questions without a stored
     vector are embedded with the encoder.
     """
+    vec_store = vector_store(spark, data_dir, "answer_vectors", encoder)
     encoder = encoder or hashed_bag_of_words(EMBED_DIM)
     root = new_run_dir(spark, "answer_questions")
     qs = questions(spark, data_dir)
-    tr_store = AppendOnlyStore(spark, transcripts(spark, data_dir).select("entity_id", "text", "stored_at"),
-                               f"{root}/transcripts")
+    tr_store = transcript_store(spark, data_dir)
     rec = recordings(spark, data_dir)
     fill_transcripts(spark, tr_store, rec, transcriber)
     texts = tr_store.read()
-    vec_store = AppendOnlyStore(spark, chunk_vectors(spark, data_dir), f"{root}/vectors")
     refresh_vectors(spark, vec_store, texts, encoder)
     vectors = vec_store.read()
 

@@ -6,15 +6,10 @@ from quarry.sources.tables import (
     scan_sql,
     sink_jdbc,
     read_table,
-    scan_csv_inferred,
     scan_csv_typed,
-    scan_json_inferred,
     scan_json_typed,
     scan_keyed_files,
     schema_from_metadata,
-    sink_append,
-    sink_csv,
-    sink_overwrite,
 )
 
 __all__ = [
@@ -23,13 +18,8 @@ __all__ = [
     "scan_sql",
     "sink_jdbc",
     "read_table",
-    "scan_csv_inferred",
     "scan_csv_typed",
-    "scan_json_inferred",
     "scan_json_typed",
     "scan_keyed_files",
     "schema_from_metadata",
-    "sink_append",
-    "sink_csv",
-    "sink_overwrite",
 ]

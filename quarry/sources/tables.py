@@ -89,12 +89,6 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     return cast_to_schema(raw, schema, date_format)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV and let Spark infer the column types."""
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("escape", '"').option("inferSchema", True).csv(path))
-
-
 def scan_json_typed(spark: SparkSession, path: str, schema: T.StructType,
                     date_format: str = "d/M/yy", lines: bool = False) -> DataFrame:
     """Read JSON records with declared types; dates parse with ``date_format``.
@@ -109,11 +103,6 @@ def scan_json_typed(spark: SparkSession, path: str, schema: T.StructType,
     return cast_to_schema(raw, schema, date_format)
 
 
-def scan_json_inferred(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
-    """Read JSON files as a table: an array of records each, or with ``lines`` one record on each line."""
-    return spark.read.option("multiLine", not lines).json(path)
-
-
 def scan_keyed_files(spark: SparkSession, path: str, suffix: str,
                      as_text: bool = False) -> DataFrame:
     """One row per file under ``path`` ending in ``suffix``, keyed by the file stem.
@@ -134,49 +123,6 @@ def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
 
-def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
-                   partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path``. With ``partition_by`` and the session's
-    dynamic partition overwrite mode, only the partitions present in ``df``
-    are replaced."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
-def sink_append(df: DataFrame, path: str, fmt: str = "parquet",
-                target_columns: list[str] | None = None,
-                defaults: dict[str, Column] | None = None) -> None:
-    """Append by column name. Target columns missing from ``df`` take their
-    default expression (or null)."""
-    if target_columns is not None:
-        defaults = defaults or {}
-        cols = []
-        for name in target_columns:
-            if name in df.columns:
-                cols.append(F.col(f"`{name}`"))
-            else:
-                cols.append(defaults.get(name, F.lit(None)).alias(name))
-        df = df.select(*cols)
-    df.write.mode("append").format(fmt).save(path)
-
-
-def sink_csv(df: DataFrame, path: str, order_by: list[Column] | None = None,
-             partition_by: list[str] | None = None, single_file: bool = False) -> None:
-    """Write CSV with a header. ``order_by`` writes globally sorted part files
-    (a range shuffle); ``single_file`` additionally coalesces to one file and
-    is meant only for small published lists."""
-    if order_by:
-        df = df.orderBy(*order_by)
-    if single_file:
-        df = df.coalesce(1)
-    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
-
-
 #: How documents write nulls and instants.
 DOCUMENTS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 

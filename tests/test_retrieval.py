@@ -148,3 +148,14 @@ def test_offline_encoder_is_deterministic_and_normalised(spark):
     a, b = enc(["Does the patient have allergies?", ""])
     assert len(a) == 16 and abs(np.linalg.norm(a) - 1) < 1e-6 and not any(b)
     assert enc(["Does the patient have allergies?"])[0] == a
+
+
+def test_a_second_refresh_embeds_nothing(spark, sf0001, monkeypatch):
+    first = sorted(map(repr, plan.chunk_vector_refresh(spark, sf0001).collect()))
+
+    def must_not_run(texts):
+        raise AssertionError("embedded again")
+
+    monkeypatch.setattr(plan, "hashed_bag_of_words", lambda size: must_not_run)
+    again = plan.chunk_vector_refresh(spark, sf0001).collect()
+    assert sorted(map(repr, again)) == first and {r["origin"] for r in again} == {"reused", "built"}
