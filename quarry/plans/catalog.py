@@ -142,13 +142,26 @@ class CatalogWarehouse:
         replace their platform's stage partition (dynamic partition
         overwrite), so a failed batch's platform keeps its previous extract.
         """
-        classified = classify_typed(feed.filter(F.col("extract_no") == extract_no))
+        self.load_batches(classify_typed(feed.filter(F.col("extract_no") == extract_no)), load_ts)
+
+    def load_newest(self, feed: DataFrame, load_ts: dt.datetime) -> None:
+        """Bring each platform of the feed to its newest valid extract in one step.
+
+        Older extracts only leave their rejects, so readers never see a table fall back.
+        """
+        self.load_batches(classify_typed(feed), load_ts, newest=True)
+
+    def load_batches(self, classified: DataFrame, load_ts: dt.datetime, newest: bool = False) -> None:
         classified = classified.persist()
+        staged = classified
+        if newest:
+            last = classified.filter(~F.col("batch_failed")).groupBy("platform").agg(F.max("extract_no").alias("extract_no"))
+            staged = classified.join(last, BATCH_COLS, "left_semi")
         try:
             (reject_rows(classified).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").option("header", True).option("escape", '"')
              .partitionBy("platform", "extract_no").csv(self.rejects_path))
-            (stage_rows(classified, load_ts).write.mode("overwrite")
+            (stage_rows(staged, load_ts).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("platform")
              .parquet(self.stage_path))
         finally:

@@ -148,9 +148,9 @@ def stage_feed_files(spark: SparkSession, folder: str, pattern: str, warehouse_r
     """Load catalogue extract files as they land into the stage tables.
 
     A batch (platform, extract) can arrive in several files, and extracts out of order.
-    All landed rows are kept, and a platform that gets new ones is staged again from
-    all of its extracts, in their order, with the rules of the batch stage load. So its
-    table is always that of its newest valid extract, also when a micro-batch is replayed.
+    All landed rows are kept, and for a platform that gets new ones, all of its extracts
+    are judged by the rules of the batch stage load. Its table is then replaced by that of
+    the newest valid one, in one step, also when a micro-batch is replayed.
     """
     w = cat.CatalogWarehouse(spark, warehouse_root)
     landed = f"{w.root}/_landed"
@@ -158,13 +158,7 @@ def stage_feed_files(spark: SparkSession, folder: str, pattern: str, warehouse_r
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, landed, batch_id)
         everything = spark.read.schema(batch.schema).parquet(landed)
-        rows = everything.join(batch.select("platform").distinct(), "platform", "left_semi").persist()
-        try:
-            load_ts = cat.wh.run_instant()
-            for extract_no in sorted(r[0] for r in rows.select("extract_no").distinct().collect()):
-                w.load_stage_extract(rows, extract_no, load_ts)
-        finally:
-            rows.unpersist()
+        w.load_newest(everything.join(batch.select("platform").distinct(), "platform", "left_semi"), cat.wh.run_instant())
         if on_batch is not None:
             on_batch(batch_id)
 
