@@ -9,6 +9,7 @@ elimination -> VIF, scoring and evaluation on both splits.
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from quarry.functions.codes import map_code_ranges, threshold
 from quarry.functions.keys import hash_split
 from quarry.operators import metrics
 from quarry.operators.clean import drop_sentinel_rows, filter_caps, trim_outliers_iqr
+from quarry.operators.effects import fit_effects
 from quarry.operators.features import (fit_categories, fit_minmax_scaler, gram_matrix, indicator_name,
                                        one_hot_exprs, to_long, vif_from_gram)
 from quarry.operators.models import assemble, backward_eliminate, fit_logistic_glm, logistic_probability
@@ -44,11 +46,14 @@ LABEL = "readmitted"
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 P_THRESHOLD = 0.05
+# What the effect of a measured HbA1c is controlled for, beside the chapter of the first diagnosis.
+EFFECT_CATEGORIES = ["race", "gender", "age"]
+EFFECT_NUMBERS = ["time_in_hospital", "number_diagnoses"]
 TREND_GRID = list(range(0, 21))
 
 
-def clean_encounters(enc: DataFrame, report: list | None = None) -> DataFrame:
-    """Cleaning for the study; appends per-step surviving row counts to ``report``."""
+def clean_encounters(enc: DataFrame, report: list | None = None, columns: list[str] = STUDY_COLUMNS) -> DataFrame:
+    """Cleaning for the study, with the columns to keep; appends per-step surviving row counts to ``report``."""
     base = cut_lineage(one_per_encounter(enc).withColumn(LABEL, readmission_label()))
     known = drop_sentinel_rows(base, ["diag_2", "diag_3"], "?")
     if report is not None:
@@ -59,7 +64,7 @@ def clean_encounters(enc: DataFrame, report: list | None = None) -> DataFrame:
     trims: list = []
     trimmed = trim_outliers_iqr(known, TRIM_COLUMNS, 1.5, trims if report is not None else None)
     capped = filter_caps(trimmed, VISIT_CAPS)
-    out = capped.select(*STUDY_COLUMNS)
+    out = capped.select(*columns)
     if report is not None:
         for t in trims:
             report.append({"step": f"trim_{t['column_name']}", "rows": t["remaining"]})
@@ -258,3 +263,35 @@ def readmission_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         "band", (F.col("band") / F.lit(float(CALIBRATION_BANDS))).alias("band_low"),
         ((F.col("band") + 1) / F.lit(float(CALIBRATION_BANDS))).alias("band_high"),
         "encounters", "mean_probability", "observed_rate").orderBy("band")
+
+
+def hba1c_readmission_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether measuring HbA1c in hospital goes with fewer readmissions: one row.
+
+    Gives the readmitted among patients with and without the test, their odds
+    ratio, and the ratio controlled for demographics, length of stay, number of
+    diagnoses and first diagnosis, with its 95 % interval. A ratio is null where
+    the data leave it open. Equal encounters are counted first, so the fit reads
+    one row for each combination of the controls.
+    """
+    kept = ["A1Cresult", *EFFECT_CATEGORIES, *EFFECT_NUMBERS, "diag_1", LABEL]
+    needed = {*kept, *DIAG_COLUMNS, *TRIM_COLUMNS, *VISIT_CAPS}
+    cleaned = clean_encounters(encounters(spark, data_dir).select("encounter_id", *sorted(needed)), columns=kept)
+    controls = [*EFFECT_CATEGORIES, *EFFECT_NUMBERS, map_code_ranges(F.col("diag_1")).cast("string").alias("chapter")]
+    measured = F.when(F.col("A1Cresult").eqNullSafe(F.lit("None")), "no").otherwise("yes").alias("measured")
+    counted = cut_lineage(cleaned.groupBy(measured, F.col(LABEL).alias("label"), *controls).agg(F.count(F.lit(1)).alias("n")))
+
+    yes, again = F.col("measured") == "yes", F.col("label") == 1
+    row = counted.agg(*[F.coalesce(F.sum(F.when(group, F.col("n"))), F.lit(0)) for group in (yes & again, yes & ~again, ~yes & again, ~yes & ~again)]).first()
+    a, b, c, d = row
+    crude = a * d / (b * c) if a and b and c and d else None
+    fit = fit_effects(counted, F.col("label"), EFFECT_NUMBERS, ["measured", *EFFECT_CATEGORIES, "chapter"], weight=F.col("n"))
+    figures = (None,) * 4
+    if ("measured", "yes") in fit.design.terms:
+        at = 1 + fit.design.terms.index(("measured", "yes"))
+        if fit.estimable[at]:
+            effect, error = float(fit.beta[at]), float(fit.standard_errors()[at])
+            figures = (math.exp(effect), math.exp(effect - 1.96 * error), math.exp(effect + 1.96 * error), math.erfc(abs(effect / error) / math.sqrt(2)))
+    return spark.createDataFrame([(a + b, a, c + d, c, crude, *figures)], (
+        "measured bigint, measured_readmitted bigint, unmeasured bigint, unmeasured_readmitted bigint, crude_odds_ratio double, "
+        "adjusted_odds_ratio double, ci_low double, ci_high double, p_value double"))
