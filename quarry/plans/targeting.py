@@ -10,6 +10,7 @@ rows before the shuffle, so no task receives that doctor's raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -25,8 +26,9 @@ from quarry.operators.features import (ScalerFit, anova_f_scores, fit_categories
                                        load_fit, one_hot_exprs, save_fit, scaler_from_state, scaler_state, to_long)
 from quarry.operators.models import (fit_gbt, fit_weighted_logistic, gbt_probability, kmeans_fit,
                                      logistic_probability)
-from quarry.operators.ranges import exact_median
+from quarry.operators.ranges import exact_median, range_parts
 from quarry.operators.silhouettes import silhouette
+from quarry.operators.warehouse import ts_literal
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
@@ -47,6 +49,8 @@ SWEEP_TREES = list(range(20, 31))
 SELECTED_K = 15
 TIERS = 4
 TIER_KS = [2, 3, 4, 5]
+BACKTEST_CUTOFF = dt.datetime(2026, 1, 1)
+BACKTEST_SCHEMA = "tenth int, doctors bigint, mean_probability double, active_doctors bigint, later_rate double, lift double"
 # Default call-list descriptions; tiers are numbered by ascending mean
 # prescription volume, so the numbers carry meaning.
 TIER_DESCRIPTIONS = {
@@ -157,12 +161,14 @@ class PropensityFit:
 
 
 class TargetingRun:
-    """One targeting run over ``prescriptions`` in ``data_dir``; intermediate
-    tables are written under a fresh folder of the shared root."""
+    """One targeting run over ``prescriptions`` in ``data_dir``, or over the
+    ``events`` given; intermediate tables are written under a fresh folder of the
+    shared root."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, events: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.events = events
         self.root = new_run_dir(spark, "targeting")
 
     def _store(self, df: DataFrame, name: str) -> DataFrame:
@@ -172,7 +178,8 @@ class TargetingRun:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return self._store(doctor_rollup_of(prescriptions(self.spark, self.data_dir)), "rollup")
+        events = prescriptions(self.spark, self.data_dir) if self.events is None else self.events
+        return self._store(doctor_rollup_of(events), "rollup")
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -450,6 +457,46 @@ def doctor_targeting_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.orderBy(*order)
 
 
+def targeting_list_backtest(spark: SparkSession, data_dir: str, cutoff: dt.datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Whether the doctors ranked highest at ``cutoff`` prescribed most afterwards, by tenths of the ranking.
+
+    The ranking knows only events taken in before the cutoff, for its features,
+    labels and fits alike. A tenth's later rate is the mean over its doctors who
+    decided on a prescription since, and its lift compares that with all of
+    them. Figures without such doctors are null. The ranked list is written too.
+    """
+    known = prescriptions(spark, data_dir).filter(F.col("ingested_at") < ts_literal(cutoff))
+    run = TargetingRun(spark, data_dir, known)
+    if run.rollup.isEmpty():
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    ranked = run._store(ranked_tenths(run.gbt.select("doctor_id", "probability")), "ranked_list")
+    decided = encode_binary(F.col("prescribed"))
+    later = (prescriptions(spark, data_dir, "doctor_id", "prescribed", "recorded_at")
+             .filter((F.col("recorded_at") >= ts_literal(cutoff)) & decided.isNotNull()).groupBy("doctor_id").agg(F.avg(decided).alias("rate")))
+    tenths = ranked.join(later, "doctor_id", "left").groupBy("tenth").agg(
+        F.count(F.lit(1)).alias("doctors"), F.avg("probability").alias("mean_probability"), F.count("rate").alias("active_doctors"),
+        F.avg("rate").alias("later_rate"), F.sum("rate").alias("rates"))
+    # At most ten rows are left to compare with each other.
+    every = Window.partitionBy()
+    overall = F.try_divide(F.sum("rates").over(every), F.sum("active_doctors").over(every))
+    return tenths.withColumn("lift", F.try_divide("later_rate", overall)).drop("rates")
+
+
+def ranked_tenths(scored: DataFrame) -> DataFrame:
+    """Add ``rank``, by probability from the highest, then doctor_id, and the ``tenth`` it falls in.
+
+    Ranks are counted range by range, so no task orders all doctors.
+    """
+    parts = range_parts(scored.withColumn("below", -F.col("probability")), ["below", "doctor_id"])
+    sizes = {r["part"]: r["count"] for r in parts.groupBy("part").count().collect()}
+    before, total = {}, 0
+    for part in sorted(sizes):
+        before[part], total = total, total + sizes[part]
+    inside = F.row_number().over(Window.partitionBy("part").orderBy("below", "doctor_id"))
+    ranked = parts.withColumn("rank", inside + lookup_labels(F.col("part"), before).cast("bigint"))
+    return ranked.select("doctor_id", "probability", "rank", F.ceil(F.col("rank") * 10 / total).cast("int").alias("tenth"))
+
+
 def top_doctors_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     run = TargetingRun(spark, data_dir)
     w = Window.partitionBy("tier").orderBy(F.desc("prescription_probability"), "doctor_id")
