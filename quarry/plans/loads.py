@@ -11,25 +11,32 @@ Spec keys (JSON)::
 
     {"run_layer": "stage", "source_type": "csv" | "json" | "jsonl", "input_file": ...,
      "schema_path": ..., "unique_keys": [...], "surrogate_key": ...,
-     "target_path": ..., "null_output_file": ..., "date_format": "yyyy-M-d"}
+     "target_path": ..., "null_output_file": ..., "date_format": "yyyy-M-d",
+     "collection_path": ...}
 
     {"run_layer": "processed", "sql_file": ..., "stage_tables": {"view": path},
      "unique_keys": [...], "surrogate_key": ..., "target_path": ..., "scd_type": 1 | 2}
+
+A JSON source with a ``collection_path`` is first landed there as a document
+collection. In the paths of a stage spec, ``{run}`` stands for the number of the
+run, so the same specs serve every delivery; ``run_period`` runs a set of them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.keys import surrogate_key
 from quarry.operators import warehouse as wh
 from quarry.operators.clean import qcol, quarantine_null_keys
-from quarry.sources.tables import scan_csv_typed, scan_json_typed, schema_from_metadata
+from quarry.sources.tables import land_documents, scan_csv_typed, scan_json_typed, schema_from_metadata
 
 
 @dataclass
@@ -42,6 +49,12 @@ class StageSpec:
     source_type: str = "csv"
     null_output_file: str | None = None
     date_format: str | None = None
+    collection_path: str | None = None
+
+    def for_run(self, run: int) -> "StageSpec":
+        """The spec with the run's number in its paths."""
+        paths = {f: getattr(self, f) for f in ("input_file", "null_output_file", "collection_path")}
+        return replace(self, **{f: p.replace("{run}", str(run)) for f, p in paths.items() if p})
 
 
 @dataclass
@@ -85,18 +98,24 @@ def run_stage(spark: SparkSession, spec: StageSpec, as_of: dt.datetime | None =
     if spec.source_type == "csv":
         rows = scan_csv_typed(spark, spec.input_file, schema, spec.date_format or "yyyy-M-d")
     else:
-        rows = scan_json_typed(spark, spec.input_file, schema, spec.date_format or "d/M/yy", lines=spec.source_type == "jsonl")
+        source, lines = spec.input_file, spec.source_type == "jsonl"
+        if spec.collection_path:
+            texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+            land_documents(scan_json_typed(spark, source, texts, lines=lines), [], spec.collection_path)
+            source, lines = spec.collection_path, True
+        rows = scan_json_typed(spark, source, schema, spec.date_format or "d/M/yy", lines=lines)
     rows = rows.dropDuplicates()
     kept, rejected = quarantine_null_keys(rows, spec.unique_keys)
+    if spec.null_output_file:
+        rejected.write.mode("overwrite").option("header", True).option("escape", '"').csv(spec.null_output_file)
+    key = surrogate_key(*spec.unique_keys) if spec.unique_keys else F.expr("uuid()")
+    out = wh.audit_columns(kept.select(key.alias(spec.surrogate_key), *[qcol(c) for c in kept.columns]), "stage", as_of)
     if spec.unique_keys:
         clash = kept.groupBy(*[qcol(k) for k in spec.unique_keys]).count().filter("count > 1").limit(1).count()
         if clash:
+            # The facts read every stage table, also one whose first batch is rejected.
+            out.limit(0).write.mode("ignore").parquet(spec.target_path)
             raise LoadRejected(f"{spec.input_file}: a key of {spec.unique_keys} holds two different rows")
-    if spec.null_output_file:
-        rejected.write.mode("overwrite").option("header", True).option("escape", '"').csv(spec.null_output_file)
-    out = kept.withColumn(spec.surrogate_key, surrogate_key(*spec.unique_keys)) if spec.unique_keys else \
-        kept.withColumn(spec.surrogate_key, F.expr("uuid()"))
-    out = wh.audit_columns(out.select(spec.surrogate_key, *[qcol(c) for c in kept.columns]), "stage", as_of)
     out.write.mode("overwrite").parquet(spec.target_path)
     return spark.read.parquet(spec.target_path)
 
@@ -123,6 +142,27 @@ def run_fact(spark: SparkSession, spec: FactSpec, as_of: dt.datetime | None = No
     return table.read()
 
 
+def run_period(spark: SparkSession, spec_paths: Sequence[str], run: int, as_of: dt.datetime | None = None) -> list[str]:
+    """Run all loads of one delivery: the stage specs, then the fact specs that have not seen this run.
+
+    All specs are read before the first load, so an unknown layer, source type or
+    history type changes no table. A rejected batch leaves its stage table as it
+    was, and the other loads go on. Returns the inputs of the rejected batches.
+    """
+    as_of = as_of or wh.run_instant()
+    specs = [parse_spec(json.loads(read_text(spark, path))) for path in spec_paths]
+    rejected = []
+    for spec in [s.for_run(run) for s in specs if isinstance(s, StageSpec)]:
+        try:
+            run_stage(spark, spec, as_of)
+        except LoadRejected:
+            rejected.append(spec.input_file)
+    for spec in specs:
+        if isinstance(spec, FactSpec) and not (int(spec.scd_type) == 2 and run in wh.SnapshotTable(spark, spec.target_path).applied_runs()):
+            run_fact(spark, spec, as_of, run)
+    return rejected
+
+
 def run_load(spark: SparkSession, spec_path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Read a JSON spec and run the load it describes."""
     spec = parse_spec(json.loads(read_text(spark, spec_path)))

@@ -112,3 +112,14 @@ def test_documents_keyed_files_and_sql(spark, tmp_path):
     back.createOrReplaceTempView("docs_view")
     assert scan_sql(spark, "docs_view").count() == 1
     assert scan_sql(spark, "SELECT COUNT(*) AS n FROM docs_view").first()["n"] == 1
+
+
+def test_a_wrong_spec_stops_the_period_before_any_load(spark, tmp_path):
+    good = {"run_layer": "stage", "input_file": "none", "schema_path": "none", "target_path": str(tmp_path / "stage"), "surrogate_key": "sk"}
+    wrong = [{"run_layer": "other"}, {**good, "source_type": "xml"}, {"run_layer": "processed", "sql_file": "", "stage_tables": {}, "target_path": "", "surrogate_key": "sk", "scd_type": 3}]
+    (tmp_path / "good").write_text(json.dumps(good))
+    for i, spec in enumerate(wrong):
+        (tmp_path / f"wrong{i}").write_text(json.dumps(spec))
+        with pytest.raises(ValueError, match="unknown"):
+            loads.run_period(spark, [str(tmp_path / "good"), str(tmp_path / f"wrong{i}")], 1)
+    assert not (tmp_path / "stage").exists()
