@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from quarry.llm.texts import NOT_SPACE, add_columns, blocks, flat, grams, hash_spans, map_arrow, spans, stored
 
 BUCKETS = 1 << 18
+#: Parts of the bucket counts that are added up apart.
+RANGES = 16
 #: Neighbouring words that are judged together for toxicity.
 PASSAGE = 10
 
@@ -41,32 +43,42 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return (h % size).astype(np.int64), (h // size % size + size).astype(np.int64), np.concatenate([row, row[at]]), np.concatenate([np.arange(len(words)), at])
 
 
-def bucket_counts(docs: DataFrame, target: Column, toxic: Column) -> np.ndarray:
+def bucket_counts(docs: DataFrame) -> np.ndarray:
     """Feature counts of all texts and of the target texts, then how many harmless and how many toxic texts have each.
 
-    Their size is fixed, whatever the corpus has.
+    ``docs`` has text, _target and _toxic. Each task sends its counts as packed
+    arrays, cut into RANGES of buckets that are added up apart. Their size is
+    fixed, whatever the corpus has.
     """
-    names = ["n", "n_target", "n_harmless", "n_toxic"]
+    size = 2 * BUCKETS // RANGES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((4, 2 * BUCKETS), np.int64)
         for block in blocks(batches):
             bucket, second, row, _ = features(block["text"])
             sums[0] += np.bincount(bucket, minlength=2 * BUCKETS)
-            sums[1] += np.bincount(bucket[block["target"].to_numpy(zero_copy_only=False)[row]], minlength=2 * BUCKETS)
-            label = block["toxic"].fill_null(-1).to_numpy()
-            for k in (0, 1):
+            target = block["_target"].fill_null(False).to_numpy(zero_copy_only=False)
+            if target.any():
+                sums[1] += np.bincount(bucket[target[row]], minlength=2 * BUCKETS)
+            label = block["_toxic"].cast(pa.int8()).fill_null(-1).to_numpy()
+            for k in set(label.tolist()) & {0, 1}:
                 some = label[row] == k
                 for b in (bucket, second):
                     sums[2 + k] += np.bincount(np.unique(row[some] * 2 * BUCKETS + b[some]) % (2 * BUCKETS), minlength=2 * BUCKETS)
-        used = np.flatnonzero(sums.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(x[used]) for x in sums]], names=["bucket", *names])
+        packed = [pa.compress(np.ascontiguousarray(x).tobytes(), "zstd", asbytes=True) for x in np.split(sums, RANGES, axis=1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(RANGES), pa.int32()), pa.array(packed, pa.binary())], names=["range", "counts"])
 
-    flagged = docs.select("text", F.coalesce(target, F.lit(False)).alias("target"), toxic.cast("int").alias("toxic"))
-    parts = map_arrow(flagged, count, "bucket long, " + ", ".join(f"{c} long" for c in names))
-    total = parts.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for b in batches:
+            for at, packed in zip(b["range"].to_pylist(), b["counts"], strict=True):
+                total[at] = total.get(at, 0) + np.frombuffer(pa.decompress(packed.as_buffer(), 32 * size, "zstd"), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], names=["range", "counts"])
+
+    schema = "range int, counts binary"
     out = np.zeros((4, 2 * BUCKETS), np.int64)
-    out[:, total["bucket"]] = total[names].to_numpy().T
+    for at, counts in map_arrow(map_arrow(docs.select("text", "_target", "_toxic"), count, schema).repartition(RANGES, "range"), add, schema).collect():
+        out[:, at * size:(at + 1) * size] = np.frombuffer(counts, np.int64).reshape(4, size)
     return out
 
 
@@ -115,14 +127,16 @@ def top_threshold(scores: DataFrame, column: str, k: int, bins: int = 4096, last
             k -= n
 
 
-def resample(docs: DataFrame, target: Column, share: float | None = None, seed: int = 0,
-             toxic: Column | None = None, max_toxicity: float = 1.5, labels: DataFrame | None = None) -> DataFrame:
+def resample(docs: DataFrame, target: Column, share: float | None = None, seed: int = 0, toxic: Column | None = None,
+             max_toxicity: float = 1.5, labels: DataFrame | None = None, max_labels: int = 100_000) -> DataFrame:
     """Draw the documents that resemble the target texts.
 
     ``target`` flags the texts to learn from; ``share`` is the share of documents
     to draw, by default all. ``toxic`` tells toxic texts from harmless ones, and is
-    null where that is unknown. Both may use columns of ``labels``, which has a row for
-    each labelled doc_id; texts move only once to meet them. Returns all columns but the text, with log_ratio,
+    null where that is unknown. Where ``labels`` is given, both are columns of it;
+    it has rows for labelled doc_ids, and of a repeated one any flag counts. The
+    models learn from about ``max_labels`` of those, drawn by a checksum, whose ids
+    go to all executors; texts stay where they are. Returns all columns but the text, with log_ratio,
     toxicity (log ratio of the strongest passage), draw (log_ratio with noise that
     depends on ``seed`` and doc_id) and selected. Texts labelled toxic or above
     ``max_toxicity`` are never selected, so fewer than ``share`` are if too few others are left.
@@ -130,11 +144,15 @@ def resample(docs: DataFrame, target: Column, share: float | None = None, seed:
     and so has everything when there is no target text; repeated rows fare alike.
     Input columns of the new names are replaced.
     """
-    def labelled(rows: DataFrame) -> DataFrame:
-        return rows if labels is None else rows.join(labels, "doc_id", "left")
-
-    toxic = F.lit(None).cast("boolean") if toxic is None else toxic
-    counts = bucket_counts(labelled(docs), target, toxic)
+    flags = {"_target": target.cast("boolean"), "_toxic": (F.lit(None) if toxic is None else toxic).cast("boolean")}
+    if labels is None:
+        learnt = docs.withColumns(flags)
+    else:
+        labels = labels.groupBy("doc_id").agg(*[F.max(c).alias(name) for name, c in flags.items()])
+        part = min(1.0, max_labels / max(labels.count(), 1))
+        drawn = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(part * (1 << 32)))
+        learnt = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left")
+    counts = bucket_counts(learnt)
     ratios = docs.sparkSession.sparkContext.broadcast((log_ratios(*counts[:2, :BUCKETS]), toxic_weights(*counts[2:])))
 
     def weigh(texts: pa.Array) -> list[np.ndarray]:
@@ -142,10 +160,12 @@ def resample(docs: DataFrame, target: Column, share: float | None = None, seed:
         likeness, toxicity = ratios.value
         return [np.bincount(row, likeness[bucket], len(texts)), strongest_passage(np.minimum(toxicity[bucket], toxicity[second]), row, at, len(texts))]
 
-    scored = add_columns(docs, weigh, [T.StructField("log_ratio", T.DoubleType()), T.StructField("toxicity", T.DoubleType())], keep_text=False)
+    scored = add_columns(learnt if labels is None else docs, weigh, [T.StructField("log_ratio", T.DoubleType()), T.StructField("toxicity", T.DoubleType())], keep_text=False)
+    if labels is not None:
+        scored = scored.join(labels, "doc_id", "left")
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    allowed = (F.col("toxicity") <= max_toxicity) & ~F.coalesce(toxic, F.lit(False))
-    scored = stored(labelled(scored).withColumns({"draw": F.col("log_ratio") - F.log(-F.log(uniform)), "_allowed": allowed}))
+    allowed = (F.col("toxicity") <= max_toxicity) & ~F.coalesce("_toxic", F.lit(False))
+    scored = stored(scored.withColumns({"draw": F.col("log_ratio") - F.log(-F.log(uniform)), "_allowed": allowed}).drop(*flags))
     n, n_allowed = scored.agg(F.count(F.lit(1)), F.count_if("_allowed")).first()
     k = min(n if share is None else round(share * n), n_allowed)
     if not k:
