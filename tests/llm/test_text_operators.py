@@ -325,3 +325,9 @@ def test_likelihood_of_a_few_words(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = language_model.score_texts(df, F.col("doc_id") % 3 != 0).collect()
     assert len(got) == 30 and all(r["score"] < 0 and r["base_score"] < 0 for r in got)
+
+
+def test_language_model_knows_held_out_texts_better_than_its_baseline(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    score, base = language_model.score_texts(docs, fold(7) != 2).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base
