@@ -241,13 +241,26 @@ def test_language_model_baseline_and_normalisation(spark):
 
 
 def test_model_probabilities_sum_to_one(spark, tmp_path):
-    keys, _ = language_model.symbol_keys(["abra cadabra", "abba baba", None])
+    texts = pa.array(["abra cadabra abra", "abba baba abra", None])
+    vocabulary = np.unique(language_model.text_words(pa.array(["abra abba baba"]))[0])
+    outcomes = len(vocabulary) + 1
+    keys, _ = language_model.word_grams(texts, vocabulary)
     grams = spark.createDataFrame([(int(k), n) for k, n in Counter(keys.tolist()).items()], "key long, n long")
-    language_model.model_table(grams).write.parquet(str(tmp_path / "m"))
-    model = language_model.Model(str(tmp_path / "m"))
-    for context in (b"abra", b"zzab", b"qqqq"):
-        head = np.uint64(int.from_bytes(context, "big") << 8)
-        assert (10 ** model.log10(head | np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
+    language_model.model_table(grams, outcomes).write.parquet(str(tmp_path / "m"))
+    model = language_model.Model(str(tmp_path / "m"), outcomes)
+    bits = language_model.BITS
+    for context in ((0, 0), (0, int(keys[0])), (int(keys[0]), 1), (outcomes, outcomes)):
+        head = context[0] << 2 * bits | context[1] << bits
+        assert (10 ** model.log10(head | np.arange(1, outcomes + 1))).sum() == pytest.approx(1)
+
+
+def test_spelling_of_unknown_words_costs_nothing(spark):
+    rows = [(i, " ".join(f"w{(i * k) % 9}" for k in range(8))) for i in range(30)] + [(100, "w1 zq"), (101, "w1 " + "zq" * 500), (101, "w1 w2")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [r for r in language_model.score_texts(df, F.col("doc_id") < 100).collect() if r.doc_id >= 100]
+    short, long, known = sorted(got, key=lambda r: (r.n_known, r.doc_id))
+    assert long.score == pytest.approx(short.score) and long.base_score == pytest.approx(short.base_score)
+    assert known.n_known == 3 and known.score > long.score
 
 
 def test_language_of_held_out_texts(spark, sf001):
