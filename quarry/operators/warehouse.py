@@ -58,8 +58,9 @@ def classify_batch_rows(rows: DataFrame, batch_cols: list[str], key: str) -> Dat
     ``reason`` ('null_key', 'duplicate_key' or null for a loadable row) and
     ``batch_failed`` (true when any key of the batch holds two or more
     different rows). The dedup and the key counts are hash aggregations with
-    map-side partial aggregation, so a hot batch or key stays cheap; the
-    failed-batch flags are one row per batch.
+    map-side partial aggregation, so a hot batch or key stays cheap. The
+    failed-batch flags are one row per batch and go to every task: dealt by
+    batch, all rows of a large one would meet in one task.
     """
     all_cols = rows.columns
     distinct = rows.groupBy(*[qcol(c) for c in all_cols]).agg(F.count(F.lit(1)).alias("copies"))
@@ -70,7 +71,7 @@ def classify_batch_rows(rows: DataFrame, batch_cols: list[str], key: str) -> Dat
                  .select(*[qcol(c) for c in batch_cols], qcol(key), F.lit(True).alias("_conflict")))
     failed = conflicts.select(*batch_cols).distinct().withColumn("batch_failed", F.lit(True))
     out = (distinct.join(conflicts, batch_cols + [key], "left")
-           .join(failed, batch_cols, "left"))
+           .join(F.broadcast(failed), batch_cols, "left"))
     reason = (F.when(qcol(key).isNull(), F.lit("null_key"))
               .when(F.col("_conflict"), F.lit("duplicate_key")))
     return out.select(*[qcol(c) for c in all_cols], "copies", reason.alias("reason"),

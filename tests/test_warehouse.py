@@ -106,3 +106,18 @@ def test_snapshot_table_skips_uncommitted_writes(spark, tmp_path):
     table.publish(df, 1, T1)
     fresh = wh.SnapshotTable(spark, str(tmp_path / "t"))
     assert fresh.applied_runs() == {1} and fresh.read().count() == 1
+
+
+def test_large_batches_are_not_gathered_in_one_task(spark):
+    """Only the join on whole keys deals rows out; flags of batches go to the rows."""
+    from quarry.plans import catalog
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        feed = spark.createDataFrame([], ", ".join(f"`{c}` {'int' if c == 'extract_no' else 'string'}" for c in catalog.FEED_COLUMNS))
+        classified = wh.classify_batch_rows(feed, catalog.BATCH_COLS, catalog.FEED_KEY)
+        assert classified._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+    finally:
+        spark.conf.set(limit, before)
