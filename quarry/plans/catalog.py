@@ -156,7 +156,7 @@ class CatalogWarehouse:
         staged = classified
         if newest:
             last = classified.filter(~F.col("batch_failed")).groupBy("platform").agg(F.max("extract_no").alias("extract_no"))
-            staged = classified.join(last, BATCH_COLS, "left_semi")
+            staged = classified.join(F.broadcast(last), BATCH_COLS, "left_semi")
         try:
             (reject_rows(classified).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").option("header", True).option("escape", '"')
@@ -593,7 +593,7 @@ def stage_snapshots(feed: DataFrame, instants: list[tuple[int, dt.datetime]]) ->
                       .alias("run"))
               .join(runs, "run"))
     ok = classified.filter(F.col("reason").isNull() & ~F.col("batch_failed"))
-    rows = ok.join(serves, ["platform", "extract_no"])
+    rows = ok.join(F.broadcast(serves), ["platform", "extract_no"])
     return rows.select(
         "run", "as_of", "platform", "show_id", dashed_md5(F.col("show_id")).alias("stage_sk"),
         *[F.col(f"`{c}`") for c in CONTENT_COLUMNS], "extract_no")
