@@ -60,7 +60,7 @@ class StoredSummary:
     def refresh(self, fact: DataFrame, run: int, as_of) -> None:
         """Bring the summary up to date after ``run``, which opened its versions at ``as_of``."""
         opened = fact.filter(F.col("effective_from") == wh.ts_literal(as_of)).select(SUMMARY_KEY).distinct()
-        cells = catalog.kpi_summary(fact.join(opened, SUMMARY_KEY, "left_semi"))
+        cells = catalog.kpi_summary(fact.join(F.broadcast(opened), SUMMARY_KEY, "left_semi"))
         cells = cells.withColumn("refreshed_in_run", F.lit(run))
         cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SUMMARY_KEY).parquet(self.path)
 
