@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.drift import gather_exports, schema_drift
@@ -45,3 +46,14 @@ def test_drift_is_reported_and_no_row_is_lost(spark, tmp_path):
     assert {r["score"] for r in rows.collect()} == {"1.5", None, "1/10", "2.5"}
     got = {tuple(r) for r in schema_drift(rows, delivered, declared, "export").collect()}
     assert got == {(2, "score", "type", "string", 1), (2, "when", "type", "string", 1), (2, "more", "extra", "bigint", 0), (3, "note", "missing", None, 0)}
+
+
+def test_types_are_only_tried_on_columns_that_differ(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "7", "x", "1.5", None), (2, "8", "y", "high", "3")], "export int, id string, name string, score string, more string")
+    declared = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()), T.StructField("score", T.DoubleType())])
+    tried, column = [], type(F.col("id"))
+    cast = column.try_cast
+    monkeypatch.setattr(column, "try_cast", lambda self, kind: tried.append((str(self), kind)) or cast(self, kind))
+    got = {tuple(r) for r in schema_drift(rows, {1: ["id", "name", "score"], 2: ["id", "name", "score", "more"]}, declared, "export").collect()}
+    assert got == {(2, "score", "type", "string", 1), (2, "more", "extra", "bigint", 0)}
+    assert {c for c, kind in tried if kind == "timestamp_ntz"} == {str(F.col("score")), str(F.col("more"))}
