@@ -1,8 +1,10 @@
 """The corpus operators against plain Python versions, on small made-up texts."""
 
 import hashlib
+import os
 import random
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, language, language_model, lengths, mixing, near_duplicates, quality_rules, repeats, resampling, urls
 from quarry.llm.queries import fold, tokenizer_file
+from quarry.llm.texts import map_arrow
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 
@@ -344,3 +347,16 @@ def test_language_model_knows_held_out_texts_better_than_its_baseline(spark, sf0
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     score, base = language_model.score_texts(docs, fold(7) != 2).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert score > base
+
+
+def test_workers_give_freed_memory_back(spark):
+    def fill(batches):
+        for _ in batches:
+            arrays = [np.ones(2000) for _ in range(20_000)]
+            # The last array stays, so the space before it doesn't go back by itself.
+            sys.modules["_kept"] = arrays[-1]
+            yield pa.RecordBatch.from_arrays([pa.array([os.getpid()])], names=["pid"])
+
+    pid = map_arrow(spark.range(0, 1, 1, 1), fill, "pid long").collect()[0]["pid"]
+    with open(f"/proc/{pid}/statm") as file:
+        assert int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") < 250e6
