@@ -51,31 +51,59 @@ def null_safe_equal(cols: list[str], left: str, right: str) -> Column:
 # Batch checks for keyed loads
 
 
+def conflicting_keys(rows: DataFrame, batch_cols: list[str], key: str) -> DataFrame:
+    """Non-null keys that hold two or more different rows of one batch, marked ``_conflict``.
+
+    Rows are told apart by two 64-bit checksums, together as long as a
+    surrogate key, so the shuffle moves keys and checksums, never whole rows.
+    """
+    # A null leaves a checksum as it is, so each column also says whether it is null.
+    columns = [part for c in rows.columns for part in (qcol(c), qcol(c).isNull())]
+    marks = [F.xxhash64(F.lit(seed), *columns) for seed in (1, 2)]
+    return (rows.filter(qcol(key).isNotNull())
+            .groupBy(*[qcol(c) for c in batch_cols], qcol(key))
+            .agg(*[(F.min(m) != F.max(m)).alias(f"_differ{i}") for i, m in enumerate(marks)])
+            .filter("_differ0 or _differ1")
+            .select(*[qcol(c) for c in batch_cols], qcol(key), F.lit(True).alias("_conflict")))
+
+
+def failed_batches(rows: DataFrame, batch_cols: list[str], key: str) -> DataFrame:
+    """The batches that fail for a key with different rows, one row each."""
+    return conflicting_keys(rows, batch_cols, key).select(*[qcol(c) for c in batch_cols]).distinct()
+
+
+def loadable_batches(rows: DataFrame, batch_cols: list[str], key: str) -> DataFrame:
+    """The batches that pass, one row each, found without a dedup of their rows."""
+    return (rows.select(*[qcol(c) for c in batch_cols]).distinct()
+            .join(F.broadcast(failed_batches(rows, batch_cols, key)), batch_cols, "left_anti"))
+
+
 def classify_batch_rows(rows: DataFrame, batch_cols: list[str], key: str) -> DataFrame:
     """Deduplicate rows within each batch and label each distinct row.
 
     Adds ``copies`` (how many input rows the distinct row stands for),
     ``reason`` ('null_key', 'duplicate_key' or null for a loadable row) and
     ``batch_failed`` (true when any key of the batch holds two or more
-    different rows). The dedup and the key counts are hash aggregations with
+    different rows). The dedup and the key checks are hash aggregations with
     map-side partial aggregation, so a hot batch or key stays cheap. The
-    failed-batch flags are one row per batch and go to every task: dealt by
-    batch, all rows of a large one would meet in one task.
+    failed batches are one row each and go to every task: dealt by batch, all
+    rows of a large one would meet in one task. Only their rows meet the
+    conflicting keys; those of the other batches are shuffled once, by the dedup.
     """
-    all_cols = rows.columns
-    distinct = rows.groupBy(*[qcol(c) for c in all_cols]).agg(F.count(F.lit(1)).alias("copies"))
-    conflicts = (distinct.filter(qcol(key).isNotNull())
-                 .groupBy(*[qcol(c) for c in batch_cols], qcol(key))
-                 .agg(F.count(F.lit(1)).alias("_rows"))
-                 .filter("_rows > 1")
-                 .select(*[qcol(c) for c in batch_cols], qcol(key), F.lit(True).alias("_conflict")))
-    failed = conflicts.select(*batch_cols).distinct().withColumn("batch_failed", F.lit(True))
-    out = (distinct.join(conflicts, batch_cols + [key], "left")
-           .join(F.broadcast(failed), batch_cols, "left"))
-    reason = (F.when(qcol(key).isNull(), F.lit("null_key"))
-              .when(F.col("_conflict"), F.lit("duplicate_key")))
-    return out.select(*[qcol(c) for c in all_cols], "copies", reason.alias("reason"),
-                      F.coalesce(F.col("batch_failed"), F.lit(False)).alias("batch_failed"))
+    all_cols = [qcol(c) for c in rows.columns]
+    failed = F.broadcast(failed_batches(rows, batch_cols, key))
+
+    def distinct(part: DataFrame) -> DataFrame:
+        return part.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
+
+    null_key = F.when(qcol(key).isNull(), F.lit("null_key"))
+    passed = distinct(rows.join(failed, batch_cols, "left_anti"))
+    stopped = (distinct(rows.join(failed, batch_cols, "left_semi"))
+               .join(conflicting_keys(rows, batch_cols, key), batch_cols + [key], "left"))
+    return (passed.select(*all_cols, "copies", null_key.alias("reason"), F.lit(False).alias("batch_failed"))
+            .unionByName(stopped.select(*all_cols, "copies",
+                                        null_key.when(F.col("_conflict"), F.lit("duplicate_key")).alias("reason"),
+                                        F.lit(True).alias("batch_failed"))))
 
 
 def batch_summary(classified: DataFrame, batch_cols: list[str], key: str) -> DataFrame:

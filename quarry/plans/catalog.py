@@ -80,6 +80,10 @@ def typed_date_added(df: DataFrame) -> F.Column:
 # Batch classification and stage rows
 
 
+def typed_feed(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("date_added", typed_date_added(feed)).select(*FEED_COLUMNS)
+
+
 def classify_feed(feed: DataFrame) -> DataFrame:
     """Distinct feed rows per batch, as read, with reject reason and batch status."""
     return wh.classify_batch_rows(feed.select(*FEED_COLUMNS), BATCH_COLS, FEED_KEY)
@@ -88,7 +92,7 @@ def classify_feed(feed: DataFrame) -> DataFrame:
 def classify_typed(feed: DataFrame) -> DataFrame:
     """As :func:`classify_feed`, but typed first: rows that differ only in how a date
     is written, or in text that isn't one, are the same row."""
-    return classify_feed(feed.withColumn("date_added", typed_date_added(feed)))
+    return classify_feed(typed_feed(feed))
 
 
 def stage_rows(classified: DataFrame, load_ts: dt.datetime) -> DataFrame:
@@ -586,7 +590,7 @@ def stage_snapshots(feed: DataFrame, instants: list[tuple[int, dt.datetime]]) ->
     classified = classify_typed(feed)
     runs = spark.createDataFrame([(e, a) for e, a in instants], "run int, as_of timestamp_ntz")
     last_run = max(e for e, _ in instants)
-    loaded = classified.filter(~F.col("batch_failed")).select("platform", "extract_no").distinct()
+    loaded = wh.loadable_batches(typed_feed(feed), BATCH_COLS, FEED_KEY)
     nxt = F.lead("extract_no").over(Window.partitionBy("platform").orderBy("extract_no"))
     serves = (loaded.withColumn("until", F.coalesce(nxt - 1, F.lit(last_run)))
               .select("platform", "extract_no", F.explode(F.sequence(F.col("extract_no"), F.col("until")))

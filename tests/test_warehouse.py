@@ -121,3 +121,21 @@ def test_large_batches_are_not_gathered_in_one_task(spark):
         assert classified._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
     finally:
         spark.conf.set(limit, before)
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_conflict(spark):
+    rows = [("a", 1, "k", "x", None), ("a", 1, "k", None, "x"), ("b", 1, "k", "x", None), ("b", 1, "k", "x", None),
+            ("c", 1, None, "x", None), ("c", 1, None, None, "x")]
+    df = spark.createDataFrame(rows, "platform string, extract_no int, show_id string, director string, country string")
+    got = wh.classify_batch_rows(df, ["platform", "extract_no"], "show_id").groupBy("platform", "reason", "batch_failed", "copies").count().collect()
+    assert {tuple(r) for r in got} == {("a", "duplicate_key", True, 1, 2), ("b", None, False, 2, 1), ("c", "null_key", False, 1, 2)}
+
+
+def test_history_deals_out_whole_feed_rows_once_before_it_orders_them(spark):
+    """The search for failed and loaded batches moves keys, not whole rows."""
+    from quarry.plans import catalog
+
+    types = {"extract_no": "int", "extracted_at": "timestamp_ntz", "release_year": "int", "duration_min": "int", "duration_season": "int"}
+    feed = spark.createDataFrame([], ", ".join(f"`{c}` {types.get(c, 'string')}" for c in catalog.FEED_COLUMNS))
+    plan = catalog.stage_snapshots(feed, [(1, T1)])._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "description" in line for line in plan.splitlines()) == 1
